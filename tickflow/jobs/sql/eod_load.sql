@@ -1,4 +1,4 @@
--- Latest version of every trade and quote event (DuckDB), as a reusable CTE body.
+-- End-of-day load (DuckDB): latest version of every trade and quote event, 12 columns.
 SELECT * EXCLUDE (rn) FROM (
   SELECT rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm,
          trade_pr, bid_pr, bid_size, ask_pr, ask_size,

@@ -58,9 +58,9 @@ def merge_late_batch(stored_eod: DataFrame, late: DataFrame) -> DataFrame:
     stored rows of those dates alone; other dates are passed through.
     """
     late_eod = latest_events(late)
-    touched = dates_of(late_eod)
-    affected = stored_eod.join(touched, "trade_dt", "left_semi")
-    untouched = stored_eod.join(touched, "trade_dt", "left_anti")
+    touched = late_eod.select("trade_dt").distinct()
+    affected = join_null_safe(stored_eod, touched, ["trade_dt"], "left_semi")
+    untouched = join_null_safe(stored_eod, touched, ["trade_dt"], "left_anti")
     return untouched.unionByName(merge_latest(affected, late_eod))
 
 
@@ -69,3 +69,41 @@ def eod_diff_dates(before: DataFrame, after: DataFrame) -> DataFrame:
     a = join_null_safe(after.select(*EOD_ORDER), before.select(*EOD_ORDER), EOD_ORDER, "left_anti")
     b = join_null_safe(before.select(*EOD_ORDER), after.select(*EOD_ORDER), EOD_ORDER, "left_anti")
     return dates_of(a.unionByName(b))
+
+
+def affected_dates(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Trade dates whose enriched quotes change when ``before`` becomes ``after``.
+
+    A date is affected when its own rows differ, when its prior trading day
+    differs, or when the trades of its prior trading day differ.  All inputs
+    here are per-date tables, one row per calendar day.
+    """
+    from tickflow.operators.timeline import prior_trading_dates
+
+    changed = eod_diff_dates(before, after)
+    bt = before.where(F.col("rec_type") == TRADE)
+    at = after.where(F.col("rec_type") == TRADE)
+    changed_trades = eod_diff_dates(bt, at).withColumnRenamed("trade_dt", "prior_dt")
+    all_dates = dates_of(before).unionByName(dates_of(after)).distinct()
+    p_before = prior_trading_dates(dates_of(bt), all_dates).withColumnRenamed("prior_dt", "before_dt")
+    p_after = prior_trading_dates(dates_of(at), all_dates)
+    priors = all_dates.join(p_before, "trade_dt", "left").join(p_after, "trade_dt", "left")
+    moved = priors.where(~F.col("before_dt").eqNullSafe(F.col("prior_dt"))).select("trade_dt")
+    prior_changed = priors.join(changed_trades, "prior_dt", "left_semi").select("trade_dt")
+    return changed.unionByName(moved).unionByName(prior_changed).distinct()
+
+
+def run_merge_late(spark: SparkSession, late: DataFrame, trade_root: str, quote_root: str, staging_root: str) -> None:
+    """Upsert a late staged batch into the stored end-of-day tables.
+
+    The merged rows of the touched dates are first written to
+    ``staging_root`` (Spark cannot overwrite a folder it is reading), then
+    those dates alone are replaced in the stored tables.
+    """
+    stored = read_eod(spark, trade_root, quote_root)
+    late_eod = latest_events(late)
+    touched = late_eod.select("trade_dt").distinct()
+    merged = merge_latest(join_null_safe(stored, touched, ["trade_dt"], "left_semi"), late_eod)
+    merged.write.mode("overwrite").parquet(staging_root)
+    staged = spark.read.parquet(staging_root).select(*EOD_ORDER)
+    write_eod(staged, trade_root, quote_root)

@@ -56,9 +56,17 @@ def scan_record_class(spark: SparkSession, staged_root: str, rec_class: str) ->
 
 
 def scan_trade_date(spark: SparkSession, root: str, columns: list[str], dates: list) -> DataFrame:
-    """Rows of the given trade dates from a table partitioned by ``trade_dt``."""
+    """Rows of the given trade dates from a table partitioned by ``trade_dt``.
+
+    ``None`` in ``dates`` selects the rows stored without a date.  The
+    filter is on the partition column, so other date folders are pruned.
+    """
     df = spark.read.schema(_schema_of(columns)).parquet(root)
-    return df.where(F.col("trade_dt").isin(list(dates))).select(*columns)
+    known = [d for d in dates if d is not None]
+    cond = F.col("trade_dt").isin(known) if known else F.lit(False)
+    if any(d is None for d in dates):
+        cond = cond | F.col("trade_dt").isNull()
+    return df.where(cond).select(*columns)
 
 
 def read_eod_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -107,3 +115,26 @@ def write_analytical(enriched: DataFrame, root: str) -> None:
     (out.sortWithinPartitions("date", "event_tm").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(root))
+
+
+def partition_values(spark: SparkSession, root: str, column: str) -> list:
+    """Values of a date partition column, from the folder names alone.
+
+    Lists ``<root>/<column>=<value>`` folders without opening any file; the
+    Hive null folder gives None.  A missing root gives an empty list.
+    """
+    import datetime as dt
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith(f"{column}="):
+            continue
+        value = name.split("=", 1)[1]
+        out.append(None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value))
+    return out
