@@ -1,10 +1,3 @@
 -- End-of-day load (DuckDB): latest version of every trade and quote event, 12 columns.
-SELECT * EXCLUDE (rn) FROM (
-  SELECT rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm,
-         trade_pr, bid_pr, bid_size, ask_pr, ask_size,
-         row_number() OVER (
-           PARTITION BY rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb
-           ORDER BY arrival_tm DESC NULLS LAST, trade_pr DESC NULLS LAST, bid_pr DESC NULLS LAST,
-                    bid_size DESC NULLS LAST, ask_pr DESC NULLS LAST, ask_size DESC NULLS LAST) AS rn
-  FROM tick_events WHERE rec_type IN ('T', 'Q'))
-WHERE rn = 1
+WITH {{latest}}
+SELECT rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, trade_pr, bid_pr, bid_size, ask_pr, ask_size FROM latest

@@ -70,7 +70,8 @@ def prefix_by_time(
     maps an output name to ``(input column, "max" | "sum")``; the output is
     the aggregate over all rows of the series at or before the row's time
     (at or after it when ``descending``).  Nulls are ignored; a running sum
-    over no values is null.
+    over no values is null.  A row with a null time compares with nothing:
+    its outputs are null and it counts for no other row.
     """
     us = micros(F.col(time_col))
     key = -us if descending else us
@@ -80,7 +81,7 @@ def prefix_by_time(
         F.floor(key / F.lit(bucket_us)).cast("long").alias("__b"),
         F.lit(False).alias("__carry"),
     )
-    totals = d.groupBy(*series, "__b").agg(
+    totals = d.where(F.col("__b").isNotNull()).groupBy(*series, "__b").agg(
         *[_agg(kind, F.col(src)).alias(name) for name, (src, kind) in specs.items()]
     )
     earlier = Window.partitionBy(*series).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
@@ -94,9 +95,10 @@ def prefix_by_time(
     both = d.unionByName(carry, allowMissingColumns=True)
     upto = (Window.partitionBy(*series, "__b").orderBy("__key")
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    timed = F.col("__key").isNotNull()
     out = both.select(
         *[c for c in instants.columns],
-        *[_agg(kind, F.col(src)).over(upto).alias(name) for name, (src, kind) in specs.items()],
+        *[F.when(timed, _agg(kind, F.col(src)).over(upto)).alias(name) for name, (src, kind) in specs.items()],
         "__carry",
     )
     return out.where(~F.col("__carry")).drop("__carry")
@@ -133,7 +135,7 @@ def instant_frames(
     rep = instants.select(
         "*",
         us.alias("__us"),
-        F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("__shift"),
+        F.explode(F.when(us.isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(reach)))).alias("__shift"),
     ).withColumn("__b", home + F.col("__shift"))
     w = Window.partitionBy(*SERIES, "__b").orderBy("__us")
     upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -176,7 +178,7 @@ def closing_prices(frames: DataFrame) -> DataFrame:
     return last.select(
         *SERIES,
         F.col("__last.event_tm").alias("last_trade_tm"),
-        F.col("__last.mov_avg_pr").alias("close_pr"),
+        F.when(F.col("__last.event_tm").isNotNull(), F.col("__last.mov_avg_pr")).alias("close_pr"),
     )
 
 
@@ -284,7 +286,7 @@ def running_trade_count(timeline: DataFrame, bucket_us: int = BUCKET_US) -> Data
     inst = (timeline.select(*SERIES, "event_tm", F.when(F.col("rec_type") == "T", 1).otherwise(0).alias("c"))
             .groupBy(*SERIES, "event_tm").agg(F.sum("c").cast("long").alias("c")))
     run = prefix_by_time(inst, SERIES, "event_tm", {"event_partition": ("c", "sum")}, bucket_us)
-    counts = run.select(*SERIES, "event_tm", "event_partition")
+    counts = run.select(*SERIES, "event_tm", F.coalesce("event_partition", F.lit(0)).cast("long").alias("event_partition"))
     return join_null_safe(timeline, counts, [*SERIES, "event_tm"], "left")
 
 
@@ -293,7 +295,8 @@ def rank_by_recency(trades: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
     inst = trades.groupBy(*SERIES, "event_tm").agg(F.count(F.lit(1)).alias("c"))
     run = prefix_by_time(inst, SERIES, "event_tm", {"later_or_same": ("c", "sum")}, bucket_us, descending=True)
     ranks = run.select(
-        *SERIES, "event_tm", (F.col("later_or_same") - F.col("c") + 1).cast("int").alias("time_rank")
+        *SERIES, "event_tm",
+        (F.coalesce(F.col("later_or_same") - F.col("c"), F.lit(0)) + 1).cast("int").alias("time_rank"),
     )
     return join_null_safe(trades, ranks, [*SERIES, "event_tm"], "left")
 
