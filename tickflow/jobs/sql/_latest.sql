@@ -40,7 +40,7 @@ latest AS (
          CASE WHEN rec_type = 'T' THEN {'p': trade_pr, 'a': mov_avg_pr} END AS tr
   FROM (SELECT * FROM avgd UNION ALL BY NAME SELECT * FROM quotes)
 ), peers AS (
-  SELECT *, first_value(tr) OVER (
+  SELECT *, first_value(CASE WHEN event_tm IS NOT NULL THEN tr END) OVER (
       PARTITION BY trade_dt, symbol, event_tm
       ORDER BY is_quote, event_seq_nb DESC NULLS LAST, exchange DESC NULLS LAST) AS wtr
   FROM timeline

@@ -124,7 +124,7 @@ def analytics_after_late_ticks(spark: SparkSession, root: str) -> DataFrame:
     late = late_ticks(spark, root)
     pe.run_merge_late(spark, late, trade_root, quote_root, fresh_work_path(spark, "merge-staging"))
     after = pe.read_eod(spark, trade_root, quote_root)
-    dates = [r.trade_dt for r in pe.affected_dates(before, after).collect()]
+    dates = [r.trade_dt for r in pe.affected_dates(before, after, keep_null=True).collect()]
     pa.run_analytics_for_dates(spark, trade_root, quote_root, out, dates)
     return st.read_enriched(spark, out)
 

@@ -141,8 +141,13 @@ def instant_frames(
     upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rangeBetween(Window.unboundedPreceding, -(width_us + 1))
 
+    # A trade with no time has only its untimed peers in its frame, as in a
+    # SQL range window, so nothing is subtracted for it.
+    timed = F.col("__us").isNotNull()
+
     def frame(col: str) -> Column:
-        return F.sum(col).over(upto) - F.coalesce(F.sum(col).over(before), F.lit(0))
+        earlier = F.when(timed, F.coalesce(F.sum(col).over(before), F.lit(0))).otherwise(F.lit(0))
+        return F.sum(col).over(upto) - earlier
 
     framed = rep.select(
         *instants.columns,

@@ -64,23 +64,30 @@ def merge_late_batch(stored_eod: DataFrame, late: DataFrame) -> DataFrame:
     return untouched.unionByName(merge_latest(affected, late_eod))
 
 
-def eod_diff_dates(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Trade dates whose end-of-day rows differ (rows added, removed or changed)."""
+def eod_diff_dates(before: DataFrame, after: DataFrame, keep_null: bool = False) -> DataFrame:
+    """Trade dates whose end-of-day rows differ (rows added, removed or changed).
+
+    With ``keep_null`` a null date is reported too when rows without a
+    date differ.
+    """
     a = join_null_safe(after.select(*EOD_ORDER), before.select(*EOD_ORDER), EOD_ORDER, "left_anti")
     b = join_null_safe(before.select(*EOD_ORDER), after.select(*EOD_ORDER), EOD_ORDER, "left_anti")
-    return dates_of(a.unionByName(b))
+    both = a.unionByName(b)
+    return both.select("trade_dt").distinct() if keep_null else dates_of(both)
 
 
-def affected_dates(before: DataFrame, after: DataFrame) -> DataFrame:
+def affected_dates(before: DataFrame, after: DataFrame, keep_null: bool = False) -> DataFrame:
     """Trade dates whose enriched quotes change when ``before`` becomes ``after``.
 
     A date is affected when its own rows differ, when its prior trading day
     differs, or when the trades of its prior trading day differ.  All inputs
-    here are per-date tables, one row per calendar day.
+    here are per-date tables, one row per calendar day.  With ``keep_null``
+    the null date is reported when rows without a date differ (those rows
+    form their own series with no prior day).
     """
     from tickflow.operators.timeline import prior_trading_dates
 
-    changed = eod_diff_dates(before, after)
+    changed = eod_diff_dates(before, after, keep_null)
     bt = before.where(F.col("rec_type") == TRADE)
     at = after.where(F.col("rec_type") == TRADE)
     changed_trades = eod_diff_dates(bt, at).withColumnRenamed("trade_dt", "prior_dt")
