@@ -22,7 +22,10 @@ from pyspark.sql.types import DecimalType
 
 from tickflow.functions.parse import parse_date, parse_decimal, parse_int, parse_timestamp
 from tickflow.schema import BAD, EVENT_COLUMNS, PRICE_TYPE, QUOTE, TRADE
-from tickflow.session import session_conf
+
+# Session option under which the variant JSON reader keeps the last value of
+# a repeated key instead of rejecting the line.
+ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 # Positions of the CSV fields.
 CSV_TRADE_DT, CSV_ARRIVAL_TM, CSV_REC_TYPE, CSV_SYMBOL, CSV_EVENT_TM = 0, 1, 2, 3, 4
@@ -153,30 +156,31 @@ def parse_json_lines(spark: SparkSession, lines: DataFrame, price_type: DecimalT
     feed formats; numbers may be bare or quoted.
     """
     keep = [c for c in lines.columns]
-    # The JSON reader keeps the last of repeated keys only with this option;
-    # it is read when the plan is built, so it is set just for that.
-    with session_conf(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
-        doc = lines.select("*", F.try_parse_json(F.col("value")).alias("__v"))
-        v = F.col("__v")
-        is_object = F.schema_of_variant(v).startswith("OBJECT")
-        type_kind = _variant_type(v, "event_type")
-        parsed = doc.select(
-            *keep,
-            is_object.alias("__is_object"),
-            type_kind.alias("__type_kind"),
-            _json_text(v, "event_type").alias("__type"),
-            parse_date(_json_text(v, "trade_dt")).alias("__trade_dt"),
-            parse_timestamp(_json_text(v, "file_tm")).alias("__arrival_tm"),
-            _json_text(v, "symbol").alias("__symbol"),
-            parse_timestamp(_json_text(v, "event_tm")).alias("__event_tm"),
-            _json_int(v, "event_seq_nb").alias("__event_seq_nb"),
-            _json_text(v, "exchange").alias("__exchange"),
-            _json_decimal(v, "price", price_type).alias("__trade_pr"),
-            _json_decimal(v, "bid_pr", price_type).alias("__bid_pr"),
-            _json_int(v, "bid_size").alias("__bid_size"),
-            _json_decimal(v, "ask_pr", price_type).alias("__ask_pr"),
-            _json_int(v, "ask_size").alias("__ask_size"),
-        )
+    # The JSON reader keeps the last of repeated keys only with this session
+    # option.  Parts of a plan may read it again when they run, so it is set
+    # on the session and left set: the whole job must see the same rule.
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, "true")
+    doc = lines.select("*", F.try_parse_json(F.col("value")).alias("__v"))
+    v = F.col("__v")
+    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    type_kind = _variant_type(v, "event_type")
+    parsed = doc.select(
+        *keep,
+        is_object.alias("__is_object"),
+        type_kind.alias("__type_kind"),
+        _json_text(v, "event_type").alias("__type"),
+        parse_date(_json_text(v, "trade_dt")).alias("__trade_dt"),
+        parse_timestamp(_json_text(v, "file_tm")).alias("__arrival_tm"),
+        _json_text(v, "symbol").alias("__symbol"),
+        parse_timestamp(_json_text(v, "event_tm")).alias("__event_tm"),
+        _json_int(v, "event_seq_nb").alias("__event_seq_nb"),
+        _json_text(v, "exchange").alias("__exchange"),
+        _json_decimal(v, "price", price_type).alias("__trade_pr"),
+        _json_decimal(v, "bid_pr", price_type).alias("__bid_pr"),
+        _json_int(v, "bid_size").alias("__bid_size"),
+        _json_decimal(v, "ask_pr", price_type).alias("__ask_pr"),
+        _json_int(v, "ask_size").alias("__ask_size"),
+    )
     t = F.col("__type") == TRADE
     q = F.col("__type") == QUOTE
     not_object = F.col("__is_object").isNull() | ~F.col("__is_object")

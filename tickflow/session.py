@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,17 +33,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path below the checkpoint folder."""
     return work_path(spark, *parts, uuid.uuid4().hex)
-
-
-@contextlib.contextmanager
-def session_conf(spark: SparkSession, key: str, value: str):
-    """Set a session option while a plan is built, then restore it."""
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
