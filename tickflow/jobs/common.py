@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.operators.corrections import latest_events, split_classes
 from tickflow.sources.feeds import read_line_table
 from tickflow.sources.tables import read_events
+from tickflow.session import stage_table
 
 
 def table_path(root: str, name: str) -> str:
@@ -32,8 +33,13 @@ def json_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def eod(spark: SparkSession, root: str) -> DataFrame:
-    """Latest trades and quotes of the staged events."""
-    return latest_events(tick_events(spark, root))
+    """Latest trades and quotes of the staged events, staged once as a table.
+
+    The end-of-day rows feed several branches of most jobs; storing them
+    once (as the end-of-day load does) means every branch reads a pruned
+    columnar table instead of re-running the correction aggregate.
+    """
+    return stage_table(latest_events(tick_events(spark, root)), "eod")
 
 
 def eod_classes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -66,7 +66,8 @@ def prefix_by_time(
 ) -> DataFrame:
     """Running aggregates over time within each series, ties included.
 
-    ``instants`` has at most one row per ``(series, time_col)``.  ``specs``
+    ``instants`` holds rows keyed by ``(series, time_col)``; rows sharing an
+    instant are peers and get the same outputs.  ``specs``
     maps an output name to ``(input column, "max" | "sum")``; the output is
     the aggregate over all rows of the series at or before the row's time
     (at or after it when ``descending``).  Nulls are ignored; a running sum
@@ -211,13 +212,17 @@ def prior_trading_dates(trade_dates: DataFrame, other_dates: DataFrame | None =
     )
 
 
-def attach_prior_close(rows: DataFrame, trade_dates: DataFrame, closes: DataFrame) -> DataFrame:
+def attach_prior_close(
+    rows: DataFrame, trade_dates: DataFrame, closes: DataFrame, row_dates: DataFrame | None = None
+) -> DataFrame:
     """Add ``prior_dt`` and the symbol's ``close_pr`` on that day; rows are kept.
 
     ``rows`` needs ``trade_dt`` and ``symbol``.  ``closes`` has one row per
-    series, so the join keeps the row count.
+    series, so the join keeps the row count.  ``row_dates`` lists the dates
+    of ``rows`` when a cheaper source than ``rows`` itself is at hand.
     """
-    priors = prior_trading_dates(trade_dates, rows.select("trade_dt").distinct())
+    dates = row_dates if row_dates is not None else rows.select("trade_dt")
+    priors = prior_trading_dates(trade_dates, dates.distinct())
     with_prior = rows.join(priors, "trade_dt", "left")
     c = closes.select(
         F.col("trade_dt").alias("__close_dt"),
@@ -254,12 +259,12 @@ def last_trade_at_instants(frames: DataFrame, query_instants: DataFrame, bucket_
     )
     timed = frames.where(F.col("event_tm").isNotNull())
     trade_side = timed.select(*SERIES, "event_tm", win.alias("w"), F.lit(False).alias("q"))
-    query_side = query_instants.select(
+    # One row per queried instant (a hash aggregate); an instant may then
+    # hold a trade row and a query row, which the range window treats as peers.
+    query_side = query_instants.select(*SERIES, "event_tm").distinct().select(
         *SERIES, "event_tm", F.lit(None).cast(trade_side.schema["w"].dataType).alias("w"), F.lit(True).alias("q")
     )
-    inst = (trade_side.unionByName(query_side)
-            .groupBy(*SERIES, "event_tm")
-            .agg(F.max("w").alias("w"), F.max("q").alias("q")))
+    inst = trade_side.unionByName(query_side)
     run = prefix_by_time(inst, SERIES, "event_tm", {"last": ("w", "max")}, bucket_us)
     return run.where(F.col("q")).select(
         *SERIES,

@@ -33,3 +33,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path below the checkpoint folder."""
     return work_path(spark, *parts, uuid.uuid4().hex)
+
+
+def stage_table(df, *parts: str):
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    A stage boundary: later steps read a columnar table (with column pruning
+    and no recomputation of the upstream plan), and the lineage is cut, so
+    losing an executor later never re-runs the upstream work.
+    """
+    spark = df.sparkSession
+    path = fresh_work_path(spark, *parts)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
