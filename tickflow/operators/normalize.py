@@ -121,29 +121,39 @@ def parse_csv_lines(lines: DataFrame, price_type: DecimalType = PRICE_TYPE) -> D
     return _finish(parsed, keep)
 
 
-def _variant_type(v: Column, key: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
+# Keys read from a JSON feed line.
+JSON_KEYS = [
+    "trade_dt", "file_tm", "event_type", "symbol", "event_tm", "event_seq_nb", "exchange",
+    "price", "bid_pr", "bid_size", "ask_pr", "ask_size",
+]
 
+_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
-def _json_text(v: Column, key: str) -> Column:
-    return F.when(_variant_type(v, key) == "STRING", F.try_variant_get(v, f"$.{key}", "string"))
 
+def _json_value(key: str) -> Column:
+    return F.col(f"__j_{key}")
+
+
+def _json_kind(key: str) -> Column:
+    return F.col(f"__t_{key}")
 
-_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
+def _json_text(key: str) -> Column:
+    return F.when(_json_kind(key) == "STRING", F.try_variant_get(_json_value(key), "$", "string"))
 
-def _json_int(v: Column, key: str) -> Column:
+
+def _json_int(key: str) -> Column:
     """Quoted: a 32-bit integer literal.  Bare number: truncated toward zero."""
-    kind = _variant_type(v, key)
-    return (F.when(kind == "STRING", parse_int(F.try_variant_get(v, f"$.{key}", "string")))
-            .when(kind.rlike(_NUMERIC), F.try_variant_get(v, f"$.{key}", "int")))
+    kind = _json_kind(key)
+    return (F.when(kind == "STRING", parse_int(F.try_variant_get(_json_value(key), "$", "string")))
+            .when(kind.rlike(_NUMERIC), F.try_variant_get(_json_value(key), "$", "int")))
 
 
-def _json_decimal(v: Column, key: str, price_type: DecimalType) -> Column:
-    kind = _variant_type(v, key)
+def _json_decimal(key: str, price_type: DecimalType) -> Column:
+    kind = _json_kind(key)
     t = price_type.simpleString()
-    return (F.when(kind == "STRING", parse_decimal(F.try_variant_get(v, f"$.{key}", "string"), price_type))
-            .when(kind.rlike(_NUMERIC), F.try_variant_get(v, f"$.{key}", t)))
+    return (F.when(kind == "STRING", parse_decimal(F.try_variant_get(_json_value(key), "$", "string"), price_type))
+            .when(kind.rlike(_NUMERIC), F.try_variant_get(_json_value(key), "$", t)))
 
 
 def parse_json_lines(spark: SparkSession, lines: DataFrame, price_type: DecimalType = PRICE_TYPE) -> DataFrame:
@@ -154,32 +164,40 @@ def parse_json_lines(spark: SparkSession, lines: DataFrame, price_type: DecimalT
     ``event_type``, ``file_tm`` and ``price`` become ``rec_type``,
     ``arrival_tm`` and ``trade_pr``.  Dates and times must be strings in the
     feed formats; numbers may be bare or quoted.
+
+    The line is parsed once and cast to a struct of the needed keys (each a
+    variant), and each key's JSON type is computed once in its own
+    projection, so the field parsers below never repeat a lookup.
     """
     keep = [c for c in lines.columns]
     # The JSON reader keeps the last of repeated keys only with this session
     # option.  Parts of a plan may read it again when they run, so it is set
     # on the session and left set: the whole job must see the same rule.
     spark.conf.set(ALLOW_DUPLICATE_KEYS, "true")
-    doc = lines.select("*", F.try_parse_json(F.col("value")).alias("__v"))
-    v = F.col("__v")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    type_kind = _variant_type(v, "event_type")
-    parsed = doc.select(
+    wanted = "struct<" + ",".join(f"{k}:variant" for k in JSON_KEYS) + ">"
+    doc = lines.select("*", F.try_variant_get(F.try_parse_json(F.col("value")), "$", wanted).alias("__s"))
+    typed = doc.select(
+        *keep,
+        F.col("__s").isNotNull().alias("__is_object"),
+        *[F.col(f"__s.{k}").alias(f"__j_{k}") for k in JSON_KEYS],
+        *[F.schema_of_variant(F.col(f"__s.{k}")).alias(f"__t_{k}") for k in JSON_KEYS],
+    )
+    parsed = typed.select(
         *keep,
-        is_object.alias("__is_object"),
-        type_kind.alias("__type_kind"),
-        _json_text(v, "event_type").alias("__type"),
-        parse_date(_json_text(v, "trade_dt")).alias("__trade_dt"),
-        parse_timestamp(_json_text(v, "file_tm")).alias("__arrival_tm"),
-        _json_text(v, "symbol").alias("__symbol"),
-        parse_timestamp(_json_text(v, "event_tm")).alias("__event_tm"),
-        _json_int(v, "event_seq_nb").alias("__event_seq_nb"),
-        _json_text(v, "exchange").alias("__exchange"),
-        _json_decimal(v, "price", price_type).alias("__trade_pr"),
-        _json_decimal(v, "bid_pr", price_type).alias("__bid_pr"),
-        _json_int(v, "bid_size").alias("__bid_size"),
-        _json_decimal(v, "ask_pr", price_type).alias("__ask_pr"),
-        _json_int(v, "ask_size").alias("__ask_size"),
+        "__is_object",
+        _json_kind("event_type").alias("__type_kind"),
+        _json_text("event_type").alias("__type"),
+        parse_date(_json_text("trade_dt")).alias("__trade_dt"),
+        parse_timestamp(_json_text("file_tm")).alias("__arrival_tm"),
+        _json_text("symbol").alias("__symbol"),
+        parse_timestamp(_json_text("event_tm")).alias("__event_tm"),
+        _json_int("event_seq_nb").alias("__event_seq_nb"),
+        _json_text("exchange").alias("__exchange"),
+        _json_decimal("price", price_type).alias("__trade_pr"),
+        _json_decimal("bid_pr", price_type).alias("__bid_pr"),
+        _json_int("bid_size").alias("__bid_size"),
+        _json_decimal("ask_pr", price_type).alias("__ask_pr"),
+        _json_int("ask_size").alias("__ask_size"),
     )
     t = F.col("__type") == TRADE
     q = F.col("__type") == QUOTE
