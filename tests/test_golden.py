@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from tickflow.operators.corrections import latest_events, split_classes
-from tickflow.operators.normalize import parse_feeds
+from tickflow.plans.ingest import ingest_feeds
 from tickflow.operators import timeline as tl
 from tickflow.plans.analytics import enrich_quotes, order_by_event_time
 
@@ -43,8 +43,7 @@ def _lines(spark, rows, name):
 
 
 def test_golden_case(spark):
-    parsed = parse_feeds(spark, _lines(spark, CSV, "g.csv"), _lines(spark, JSON, "g.json"))
-    staged = parsed.select([c for c in parsed.columns if c not in ("feed", "file_name", "line_no", "raw_line", "reject_reason", "malformed")])
+    staged = ingest_feeds(spark, _lines(spark, CSV, "g.csv"), _lines(spark, JSON, "g.json"))
     counts = {r.rec_type: r["count"] for r in staged.groupBy("rec_type").count().collect()}
     assert counts == {"T": 9, "Q": 7, "B": 2}
     trades, quotes = split_classes(latest_events(staged))
@@ -71,9 +70,24 @@ def test_golden_case(spark):
 def test_literal_semi_join_keeps_superseded_rows(spark):
     from tickflow.operators.corrections import latest_arrival_semi_join
 
-    parsed = parse_feeds(spark, _lines(spark, CSV, "g.csv"), _lines(spark, JSON, "g.json"))
-    staged = parsed.select("trade_dt", "rec_type", "symbol", "exchange", "event_tm", "event_seq_nb", "arrival_tm",
-                           "trade_pr", "bid_pr", "bid_size", "ask_pr", "ask_size", "partition")
+    staged = ingest_feeds(spark, _lines(spark, CSV, "g.csv"), _lines(spark, JSON, "g.json"))
     kept = latest_arrival_semi_join(staged)
     assert kept.where("rec_type = 'T'").count() == 9
     assert kept.where("rec_type = 'Q'").count() == 7
+
+
+def test_conform_and_views(spark):
+    from tickflow.operators.normalize import conform_events
+    from tickflow.sources.views import register_frames
+
+    # Rows made up for the test: a trade carrying a stray bid, and a quote.
+    rows = spark.createDataFrame(
+        [("T", "2020-08-05", "AAA", "X", "2020-08-05 10:00:00", 1, "2020-08-05 11:00:00", "1.23456", "9.9"),
+         ("Q", "2020-08-05", "AAA", "X", "2020-08-05 10:00:01", 2, "2020-08-05 11:00:00", None, "1.5")],
+        "rec_type string, trade_dt string, symbol string, exchange string, event_tm string, event_seq_nb int, "
+        "arrival_tm string, trade_pr string, bid_pr string")
+    out = conform_events(rows)
+    register_frames({"conformed": out})
+    got = {r.rec_type: r for r in spark.sql("SELECT * FROM conformed").collect()}
+    assert str(got["T"].trade_pr) == "1.2346" and got["T"].bid_pr is None and got["T"].partition == "T"
+    assert str(got["Q"].bid_pr) == "1.5000" and got["Q"].ask_size is None

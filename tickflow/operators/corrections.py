@@ -58,11 +58,24 @@ def latest_events(events: DataFrame) -> DataFrame:
     return out.select(*EOD_ORDER)
 
 
+def project_trades(rows: DataFrame) -> DataFrame:
+    """Trade rows with the 8 end-of-day trade columns."""
+    return rows.where(F.col("rec_type") == TRADE).select(*TRADE_COLUMNS)
+
+
+def project_quotes(rows: DataFrame) -> DataFrame:
+    """Quote rows with the 11 end-of-day quote columns."""
+    return rows.where(F.col("rec_type") == QUOTE).select(*QUOTE_COLUMNS)
+
+
 def split_classes(eod: DataFrame) -> tuple[DataFrame, DataFrame]:
     """End-of-day rows split into (trades, quotes) with their own columns."""
-    trades = eod.where(F.col("rec_type") == TRADE).select(*TRADE_COLUMNS)
-    quotes = eod.where(F.col("rec_type") == QUOTE).select(*QUOTE_COLUMNS)
-    return trades, quotes
+    return project_trades(eod), project_quotes(eod)
+
+
+def union_trades_quotes(quotes: DataFrame, trades: DataFrame) -> DataFrame:
+    """One timeline of quotes and trades; columns missing on one side are null."""
+    return quotes.unionByName(trades, allowMissingColumns=True)
 
 
 def max_arrival_per_key(events: DataFrame) -> DataFrame:

@@ -44,6 +44,30 @@ def _first_problem(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
+def conform_events(rows: DataFrame, price_type: DecimalType = PRICE_TYPE) -> DataFrame:
+    """Cast any frame with event columns to the common schema.
+
+    Missing columns become typed nulls, the columns of the other record
+    type are nulled (trade price on quotes, bid and ask on trades), and
+    ``partition`` is set to ``rec_type``.
+    """
+    from tickflow.schema import event_schema
+
+    types = {f.name: f.dataType for f in event_schema(price_type).fields}
+    present = set(rows.columns)
+
+    def col(c: str) -> Column:
+        value = F.col(c).cast(types[c]) if c in present else F.lit(None).cast(types[c])
+        if c == "trade_pr":
+            return F.when(F.col("rec_type") == TRADE, value)
+        if c in ("bid_pr", "bid_size", "ask_pr", "ask_size"):
+            return F.when(F.col("rec_type") == QUOTE, value)
+        return value
+
+    cols = [col(c).alias(c) for c in EVENT_COLUMNS if c != "partition"]
+    return rows.select(*cols, F.col("rec_type").cast("string").alias("partition"))
+
+
 def _finish(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Turn parsed fields plus a reason into event columns (B rows all null)."""
     good = F.col("reject_reason").isNull()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators.normalize import parse_feeds, quarantine_bad_lines
 from tickflow.schema import EVENT_COLUMNS
+from tickflow.session import stage_table
 from tickflow.sources.tables import write_by_record_class
 
 
@@ -20,8 +21,15 @@ class MalformedFeedError(ValueError):
 
 
 def ingest_feeds(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
-    """Staged events of both feeds: one row per line, T, Q or B."""
-    return parse_feeds(spark, csv_lines, json_lines).select(*EVENT_COLUMNS)
+    """Staged events of both feeds: one row per line, T, Q or B.
+
+    The parsed rows are written once below the checkpoint folder and read
+    back.  Parsing is a wide projection; fusing it with later filters and
+    aggregates would make Spark's optimizer inline and re-derive those
+    expressions at every step, so the parse is kept a stage of its own, as
+    the stored staged table is in the full pipeline.
+    """
+    return stage_table(parse_feeds(spark, csv_lines, json_lines).select(*EVENT_COLUMNS), "staged")
 
 
 def run_ingest(

@@ -94,14 +94,15 @@ def write_by_record_class(events: DataFrame, staged_root: str) -> None:
      .partitionBy("partition").parquet(staged_root))
 
 
-def write_by_trade_date(rows: DataFrame, root: str) -> None:
+def write_by_trade_date(rows: DataFrame, root: str, overwrite: str = "dynamic") -> None:
     """Write rows one folder per ``trade_dt``, replacing only the dates written.
 
-    Rows are clustered by date within each task so every task writes one
-    file per date it holds, without a shuffle.
+    With ``overwrite="static"`` the whole target is replaced instead.  Rows
+    are clustered by date within each task so every task writes one file
+    per date it holds, without a shuffle.
     """
     (rows.sortWithinPartitions("trade_dt").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .mode("overwrite").option("partitionOverwriteMode", overwrite)
      .partitionBy("trade_dt").parquet(root))
 
 
