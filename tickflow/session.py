@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf
+    if spark.sparkContext.master.startswith("local"):
+        # In local mode the driver's disk is the only disk, so a fresh
+        # folder there is shared by every executor thread.
+        path = tempfile.mkdtemp(prefix="tickflow-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
+        return path
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
