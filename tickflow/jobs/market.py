@@ -45,6 +45,12 @@ def best_bid_offer(spark: SparkSession, root: str) -> DataFrame:
     return m.best_bid_offer(quotes)
 
 
+def trades_outside_bbo(spark: SparkSession, root: str) -> DataFrame:
+    """Latest trades priced outside the best bid and offer across venues at their time."""
+    trades, quotes = eod_classes(spark, root)
+    return m.trades_outside_bbo(trades, quotes)
+
+
 def trade_with_prevailing_quote(spark: SparkSession, root: str) -> DataFrame:
     """Each latest trade with the prevailing quote of its symbol and exchange."""
     trades, quotes = eod_classes(spark, root)

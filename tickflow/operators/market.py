@@ -112,23 +112,36 @@ def _least(cols: list[Column]) -> Column:
     return cols[0] if len(cols) == 1 else F.least(*cols)
 
 
-def best_bid_offer(quotes: DataFrame, bucket_us: int = BUCKET_US, venue_limit: int = MAX_VENUES) -> DataFrame:
-    """Best bid and offer across exchanges in force at each quote.
+def bbo_at_instants(
+    quotes: DataFrame, query_instants: DataFrame, bucket_us: int = BUCKET_US, venue_limit: int = MAX_VENUES
+) -> DataFrame:
+    """Best bid and offer across exchanges in force at each queried instant.
 
     Each exchange's standing quote at time t is its latest quote of the
-    symbol-day at or before t (ties to the greatest sequence number).  The
-    standing quote of every venue is carried forward by one bucketed running
-    maximum per venue column, computed on instants, then the best prices and
-    the number of venues at them are taken across the columns.
+    symbol-day at or before t (ties to the greatest sequence number); quotes
+    never expire within the day.  The standing quote of every venue is
+    carried forward by one bucketed running maximum per venue column,
+    computed on instants, then the best prices and the number of venues at
+    them are taken across the columns.  ``query_instants`` holds
+    ``(trade_dt, symbol, event_tm)``; one row per distinct queried instant
+    with a time is returned (an untimed row has no quote in force).
     """
     vs = venues(quotes, venue_limit)
     q = quotes.where(F.col("event_tm").isNotNull())
     standing = F.struct("event_tm", "event_seq_nb", "bid_pr", "ask_pr")
-    inst = q.groupBy(*SERIES, "event_tm").agg(*[
-        F.max(F.when(F.col("exchange").eqNullSafe(F.lit(v)), standing)).alias(f"__v{i}")
-        for i, v in enumerate(vs)
-    ])
+    quote_side = q.groupBy(*SERIES, "event_tm").agg(
+        *[F.max(F.when(F.col("exchange").eqNullSafe(F.lit(v)), standing)).alias(f"__v{i}") for i, v in enumerate(vs)],
+        F.lit(False).alias("__q"),
+    )
+    timed = query_instants.where(F.col("event_tm").isNotNull())
+    ask_side = timed.select(*SERIES, "event_tm").distinct().select(
+        *SERIES, "event_tm",
+        *[F.lit(None).cast(quote_side.schema[f"__v{i}"].dataType).alias(f"__v{i}") for i in range(len(vs))],
+        F.lit(True).alias("__q"),
+    )
+    inst = quote_side.unionByName(ask_side)
     run = prefix_by_time(inst, SERIES, "event_tm", {f"__s{i}": (f"__v{i}", "max") for i in range(len(vs))}, bucket_us)
+    run = run.where(F.col("__q"))
     bids = [F.col(f"__s{i}.bid_pr") for i in range(len(vs))]
     asks = [F.col(f"__s{i}.ask_pr") for i in range(len(vs))]
     best = run.select(
@@ -146,11 +159,16 @@ def best_bid_offer(quotes: DataFrame, bucket_us: int = BUCKET_US, venue_limit: i
             total = total + h
         return total.cast("long")
 
-    best = best.select(
+    return best.select(
         *SERIES, "event_tm", "best_bid", "best_ask",
         at_best("__b", "best_bid").alias("bid_exchanges"),
         at_best("__a", "best_ask").alias("ask_exchanges"),
     )
+
+
+def best_bid_offer(quotes: DataFrame, bucket_us: int = BUCKET_US, venue_limit: int = MAX_VENUES) -> DataFrame:
+    """Best bid and offer across exchanges in force at each quote (the quote itself included)."""
+    best = bbo_at_instants(quotes, quotes, bucket_us, venue_limit)
     out = join_null_safe(quotes, best, [*SERIES, "event_tm"], "left")
     return out.select(
         "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
@@ -158,6 +176,28 @@ def best_bid_offer(quotes: DataFrame, bucket_us: int = BUCKET_US, venue_limit: i
     )
 
 
+def trades_outside_bbo(
+    trades: DataFrame, quotes: DataFrame, bucket_us: int = BUCKET_US, venue_limit: int = MAX_VENUES
+) -> DataFrame:
+    """Trades priced above the best offer or below the best bid in force at their time.
+
+    The best bid and offer are those of ``bbo_at_instants`` at the trade's
+    instant, over all exchanges.  ``side`` is 'above_ask' or 'below_bid';
+    ``distance`` is how far outside the quote the price lies.
+    """
+    best = bbo_at_instants(quotes, trades, bucket_us, venue_limit).select(*SERIES, "event_tm", "best_bid", "best_ask")
+    joined = join_null_safe(trades, best, [*SERIES, "event_tm"], "inner")
+    above = F.col("trade_pr") > F.col("best_ask")
+    below = F.col("trade_pr") < F.col("best_bid")
+    out = joined.where(above | below)
+    return out.select(
+        "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr", "best_bid", "best_ask",
+        F.when(above, "above_ask").otherwise("below_bid").alias("side"),
+        F.when(above, F.col("trade_pr") - F.col("best_ask")).otherwise(F.col("best_bid") - F.col("trade_pr"))
+        .alias("distance"),
+    )
+
+
 def trade_with_prevailing_quote(trades: DataFrame, quotes: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
     """Each trade with the latest quote of its symbol and exchange at or before it."""
     venue_series = [*SERIES, "exchange"]
