@@ -33,9 +33,6 @@ CSV_EVENT_SEQ_NB, CSV_EXCHANGE, CSV_PRICE, CSV_BID_SIZE, CSV_ASK_PR, CSV_ASK_SIZ
 CSV_TRADE_FIELDS = 8
 CSV_QUOTE_FIELDS = 11
 
-PARSED_COLUMNS = [c for c in EVENT_COLUMNS if c not in ("rec_type", "partition")]
-
-
 def _first_problem(checks: list[tuple[Column, str]]) -> Column:
     """The label of the first failing check, or null when all pass."""
     out = None
