@@ -113,7 +113,8 @@ def _least(cols: list[Column]) -> Column:
 
 
 def bbo_at_instants(
-    quotes: DataFrame, query_instants: DataFrame, bucket_us: int = BUCKET_US, venue_limit: int = MAX_VENUES
+    quotes: DataFrame, query_instants: DataFrame | None = None, bucket_us: int = BUCKET_US,
+    venue_limit: int = MAX_VENUES,
 ) -> DataFrame:
     """Best bid and offer across exchanges in force at each queried instant.
 
@@ -124,7 +125,8 @@ def bbo_at_instants(
     computed on instants, then the best prices and the number of venues at
     them are taken across the columns.  ``query_instants`` holds
     ``(trade_dt, symbol, event_tm)``; one row per distinct queried instant
-    with a time is returned (an untimed row has no quote in force).
+    with a time is returned (an untimed row has no quote in force).  Without
+    ``query_instants`` the quotes' own instants are queried.
     """
     vs = venues(quotes, venue_limit)
     q = quotes.where(F.col("event_tm").isNotNull())
@@ -133,13 +135,16 @@ def bbo_at_instants(
         *[F.max(F.when(F.col("exchange").eqNullSafe(F.lit(v)), standing)).alias(f"__v{i}") for i, v in enumerate(vs)],
         F.lit(False).alias("__q"),
     )
-    timed = query_instants.where(F.col("event_tm").isNotNull())
-    ask_side = timed.select(*SERIES, "event_tm").distinct().select(
-        *SERIES, "event_tm",
-        *[F.lit(None).cast(quote_side.schema[f"__v{i}"].dataType).alias(f"__v{i}") for i in range(len(vs))],
-        F.lit(True).alias("__q"),
-    )
-    inst = quote_side.unionByName(ask_side)
+    if query_instants is None:
+        inst = quote_side.withColumn("__q", F.lit(True))
+    else:
+        timed = query_instants.where(F.col("event_tm").isNotNull())
+        ask_side = timed.select(*SERIES, "event_tm").distinct().select(
+            *SERIES, "event_tm",
+            *[F.lit(None).cast(quote_side.schema[f"__v{i}"].dataType).alias(f"__v{i}") for i in range(len(vs))],
+            F.lit(True).alias("__q"),
+        )
+        inst = quote_side.unionByName(ask_side)
     run = prefix_by_time(inst, SERIES, "event_tm", {f"__s{i}": (f"__v{i}", "max") for i in range(len(vs))}, bucket_us)
     run = run.where(F.col("__q"))
     bids = [F.col(f"__s{i}.bid_pr") for i in range(len(vs))]
@@ -168,7 +173,7 @@ def bbo_at_instants(
 
 def best_bid_offer(quotes: DataFrame, bucket_us: int = BUCKET_US, venue_limit: int = MAX_VENUES) -> DataFrame:
     """Best bid and offer across exchanges in force at each quote (the quote itself included)."""
-    best = bbo_at_instants(quotes, quotes, bucket_us, venue_limit)
+    best = bbo_at_instants(quotes, None, bucket_us, venue_limit)
     out = join_null_safe(quotes, best, [*SERIES, "event_tm"], "left")
     return out.select(
         "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
