@@ -91,3 +91,12 @@ def test_conform_and_views(spark):
     got = {r.rec_type: r for r in spark.sql("SELECT * FROM conformed").collect()}
     assert str(got["T"].trade_pr) == "1.2346" and got["T"].bid_pr is None and got["T"].partition == "T"
     assert str(got["Q"].bid_pr) == "1.5000" and got["Q"].ask_size is None
+
+
+def test_latest_with_all_ties_keeps_copies(spark):
+    staged = ingest_feeds(spark, _lines(spark, CSV, "g.csv"), _lines(spark, JSON, "g.json"))
+    kept = latest_events(staged, ties="all")
+    # The redelivered quote 12 stays twice; the superseded trade (999.00) is gone.
+    assert kept.where("rec_type = 'Q' and event_seq_nb = 12").count() == 2
+    assert kept.where("rec_type = 'T' and trade_pr = 999").count() == 0
+    assert kept.count() == latest_events(staged).count() + 1

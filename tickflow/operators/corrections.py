@@ -45,19 +45,37 @@ def latest_quotes(events: DataFrame) -> DataFrame:
     return out.select(*QUOTE_COLUMNS)
 
 
-def latest_events(events: DataFrame) -> DataFrame:
+def latest_events(events: DataFrame, ties: str = "one") -> DataFrame:
     """Latest version of every trade and quote in one pass; bad rows are dropped.
 
     Trades and quotes are selected apart (the class is part of the key) and
     keep their own payloads: trade rows have null bid and ask columns, quote
     rows a null trade price.  The 12 end-of-day columns are returned.
+
+    With ``ties="all"`` every row tied on its key's latest arrival is kept,
+    exact copies included, instead of one row per key.
     """
     rows = events.where(F.col("rec_type").isin(TRADE, QUOTE))
+    if ties == "all":
+        return latest_arrival_rows(rows).select(*EOD_ORDER)
+    if ties != "one":
+        raise ValueError(f"ties must be 'one' or 'all', not {ties!r}")
     payload = ["trade_pr", *QUOTE_PAYLOAD]
     out = _latest(rows, ["rec_type", *EVENT_KEY], ["arrival_tm", *payload], [])
     return out.select(*EOD_ORDER)
 
 
+def latest_arrival_rows(rows: DataFrame) -> DataFrame:
+    """Every row whose arrival equals the latest arrival of its own class and key.
+
+    The latest arrival per key is a partial (map-side) aggregate; the rows
+    are then matched to it on the full key and arrival, nulls matching.
+    """
+    key = ["rec_type", *EVENT_KEY]
+    maxima = rows.groupBy(*key).agg(F.max("arrival_tm").alias("arrival_tm"))
+    return join_null_safe(rows, maxima, [*key, "arrival_tm"], "left_semi")
+
+
 def project_trades(rows: DataFrame) -> DataFrame:
     """Trade rows with the 8 end-of-day trade columns."""
     return rows.where(F.col("rec_type") == TRADE).select(*TRADE_COLUMNS)
