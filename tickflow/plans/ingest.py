@@ -7,6 +7,7 @@ keeps their origin, raw text and reason next to the staged events.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +40,22 @@ def run_ingest(
     staged_root: str,
     quarantine_root: str | None = None,
 ) -> None:
-    """Write the staged table (replaced whole) and, if asked, the quarantine table."""
+    """Write the staged table (replaced whole) and, if asked, the quarantine table.
+
+    With a quarantine target both tables come from one parse: the parsed
+    rows are kept in executor memory and disk between the two writes (a
+    lost block is recomputed from its input lines).
+    """
     parsed = parse_feeds(spark, csv_lines, json_lines)
-    write_by_record_class(parsed.select(*EVENT_COLUMNS), staged_root)
-    if quarantine_root is not None:
+    if quarantine_root is None:
+        write_by_record_class(parsed.select(*EVENT_COLUMNS), staged_root)
+        return
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_by_record_class(parsed.select(*EVENT_COLUMNS), staged_root)
         quarantine_bad_lines(parsed).write.mode("overwrite").parquet(quarantine_root)
+    finally:
+        parsed.unpersist()
 
 
 def run_strict_ingest(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame, staged_root: str) -> None:
