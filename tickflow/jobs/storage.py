@@ -110,8 +110,10 @@ def merge_late_ticks(spark: SparkSession, root: str) -> DataFrame:
 def dates_affected_by_late_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Trade dates whose enriched quotes change when the late batch is merged."""
     before = latest_events(tick_events(spark, root))
-    after = pe.merge_late_batch(before, late_ticks(spark, root))
-    return pe.affected_dates(before, after)
+    late = late_ticks(spark, root)
+    after = pe.merge_late_batch(before, late)
+    touched = latest_events(late).select("trade_dt").distinct()
+    return pe.affected_dates(before, after, touched=touched)
 
 
 def analytics_after_late_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +126,8 @@ def analytics_after_late_ticks(spark: SparkSession, root: str) -> DataFrame:
     late = late_ticks(spark, root)
     pe.run_merge_late(spark, late, trade_root, quote_root, fresh_work_path(spark, "merge-staging"))
     after = pe.read_eod(spark, trade_root, quote_root)
-    dates = [r.trade_dt for r in pe.affected_dates(before, after, keep_null=True).collect()]
+    touched = latest_events(late).select("trade_dt").distinct()
+    dates = [r.trade_dt for r in pe.affected_dates(before, after, keep_null=True, touched=touched).collect()]
     pa.run_analytics_for_dates(spark, trade_root, quote_root, out, dates)
     return st.read_enriched(spark, out)
 

@@ -46,6 +46,16 @@ def read_eod(spark: SparkSession, trade_root: str, quote_root: str) -> DataFrame
     return t.unionByName(q, allowMissingColumns=True).select(*EOD_ORDER)
 
 
+def read_eod_dates(spark: SparkSession, trade_root: str, quote_root: str, dates: list) -> DataFrame:
+    """Stored end-of-day rows of the given dates only (None selects undated rows)."""
+    from tickflow.schema import QUOTE_COLUMNS, TRADE_COLUMNS
+    from tickflow.sources.tables import scan_trade_date
+
+    t = scan_trade_date(spark, trade_root, TRADE_COLUMNS, dates)
+    q = scan_trade_date(spark, quote_root, QUOTE_COLUMNS, dates)
+    return t.unionByName(q, allowMissingColumns=True).select(*EOD_ORDER)
+
+
 def dates_of(rows: DataFrame) -> DataFrame:
     """Distinct non-null trade dates of some rows."""
     return rows.select("trade_dt").where(F.col("trade_dt").isNotNull()).distinct()
@@ -76,21 +86,28 @@ def eod_diff_dates(before: DataFrame, after: DataFrame, keep_null: bool = False)
     return both.select("trade_dt").distinct() if keep_null else dates_of(both)
 
 
-def affected_dates(before: DataFrame, after: DataFrame, keep_null: bool = False) -> DataFrame:
+def affected_dates(
+    before: DataFrame, after: DataFrame, keep_null: bool = False, touched: DataFrame | None = None
+) -> DataFrame:
     """Trade dates whose enriched quotes change when ``before`` becomes ``after``.
 
     A date is affected when its own rows differ, when its prior trading day
     differs, or when the trades of its prior trading day differ.  All inputs
     here are per-date tables, one row per calendar day.  With ``keep_null``
     the null date is reported when rows without a date differ (those rows
-    form their own series with no prior day).
+    form their own series with no prior day).  ``touched`` (one row per
+    date) limits the row comparison to dates that can have changed, such as
+    the dates of a merged batch; rows of other dates are never shuffled.
     """
     from tickflow.operators.timeline import prior_trading_dates
 
-    changed = eod_diff_dates(before, after, keep_null)
+    def limit(rows: DataFrame) -> DataFrame:
+        return rows if touched is None else join_null_safe(rows, touched, ["trade_dt"], "left_semi")
+
+    changed = eod_diff_dates(limit(before), limit(after), keep_null)
     bt = before.where(F.col("rec_type") == TRADE)
     at = after.where(F.col("rec_type") == TRADE)
-    changed_trades = eod_diff_dates(bt, at).withColumnRenamed("trade_dt", "prior_dt")
+    changed_trades = eod_diff_dates(limit(bt), limit(at)).withColumnRenamed("trade_dt", "prior_dt")
     all_dates = dates_of(before).unionByName(dates_of(after)).distinct()
     p_before = prior_trading_dates(dates_of(bt), all_dates).withColumnRenamed("prior_dt", "before_dt")
     p_after = prior_trading_dates(dates_of(at), all_dates)
@@ -107,10 +124,12 @@ def run_merge_late(spark: SparkSession, late: DataFrame, trade_root: str, quote_
     ``staging_root`` (Spark cannot overwrite a folder it is reading), then
     those dates alone are replaced in the stored tables.
     """
-    stored = read_eod(spark, trade_root, quote_root)
     late_eod = latest_events(late)
-    touched = late_eod.select("trade_dt").distinct()
-    merged = merge_latest(join_null_safe(stored, touched, ["trade_dt"], "left_semi"), late_eod)
+    # One value per trade date in the batch, so the stored tables can be
+    # read with literal partition filters: only the touched date folders.
+    touched = [r.trade_dt for r in late_eod.select("trade_dt").distinct().collect()]
+    stored = read_eod_dates(spark, trade_root, quote_root, touched)
+    merged = merge_latest(stored, late_eod)
     merged.write.mode("overwrite").parquet(staging_root)
     staged = spark.read.parquet(staging_root).select(*EOD_ORDER)
     write_eod(staged, trade_root, quote_root)

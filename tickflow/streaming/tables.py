@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators.corrections import latest_events, merge_latest
-from tickflow.operators.joins import join_null_safe
 from tickflow.plans.eod import read_eod, write_eod
 from tickflow.schema import EOD_ORDER
 
@@ -58,11 +57,8 @@ class EodUpsert:
         if not touched_rows:
             return
         touched = [r.trade_dt for r in touched_rows]
-        touched_df = spark.createDataFrame([(d,) for d in touched], "trade_dt date")
         if path_exists(spark, self.trade_root) or path_exists(spark, self.quote_root):
-            stored = self._stored(spark)
-            stored = join_null_safe(stored, touched_df, ["trade_dt"], "left_semi")
-            merged = merge_latest(stored, incoming)
+            merged = merge_latest(self._stored(spark, touched), incoming)
         else:
             merged = incoming
         # Spark cannot overwrite folders it is reading, so the merged dates
@@ -73,16 +69,20 @@ class EodUpsert:
         if self.on_dates is not None:
             self.on_dates(spark, touched)
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        """Stored rows of both tables; a table not written yet reads as empty."""
-        from tickflow.sources.tables import read_eod_quotes, read_eod_trades
+    def _stored(self, spark: SparkSession, dates: list) -> DataFrame:
+        """Stored rows of the given dates (folders of other dates are pruned).
+
+        A table not written yet reads as empty.
+        """
+        from tickflow.schema import QUOTE_COLUMNS, TRADE_COLUMNS
+        from tickflow.sources.tables import scan_trade_date
 
         empty = spark.createDataFrame([], eod_schema())
         parts = [empty]
         if path_exists(spark, self.trade_root):
-            parts.append(read_eod_trades(spark, self.trade_root))
+            parts.append(scan_trade_date(spark, self.trade_root, TRADE_COLUMNS, dates))
         if path_exists(spark, self.quote_root):
-            parts.append(read_eod_quotes(spark, self.quote_root))
+            parts.append(scan_trade_date(spark, self.quote_root, QUOTE_COLUMNS, dates))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p, allowMissingColumns=True)
