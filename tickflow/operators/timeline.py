@@ -133,10 +133,16 @@ def instant_frames(
     reach = max(1, math.ceil(width_us / bucket_us))
     us = micros(F.col("event_tm"))
     home = F.floor(us / F.lit(bucket_us)).cast("long")
+    # An instant is copied into a later bucket only when it lies within one
+    # window width of that bucket's start, the only place its frames reach.
+    shifts = F.filter(
+        F.sequence(F.lit(0), F.lit(reach)),
+        lambda k: (k == 0) | (us >= (home + k) * F.lit(bucket_us) - F.lit(width_us)),
+    )
     rep = instants.select(
         "*",
         us.alias("__us"),
-        F.explode(F.when(us.isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(reach)))).alias("__shift"),
+        F.explode(F.when(us.isNull(), F.array(F.lit(0))).otherwise(shifts)).alias("__shift"),
     ).withColumn("__b", home + F.col("__shift"))
     w = Window.partitionBy(*SERIES, "__b").orderBy("__us")
     upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
