@@ -142,3 +142,21 @@ def test_stream_jobs_equal_batch_jobs(spark, sf_small):
 
 def test_staged_columns(spark, sf_small):
     assert feeds.ingest_feeds(spark, sf_small).columns == EVENT_COLUMNS
+
+
+def test_failed_analytical_write_raises(spark, sf_small, tmp_path):
+    import pytest as _pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    trades, quotes = split_classes(latest_events(events_of(spark, sf_small)))
+    blocker = tmp_path / "not-a-folder"
+    blocker.write_text("a plain file where the table folder should be")
+    with _pytest.raises((PySparkException, Py4JJavaError)):
+        st.write_analytical(enrich_quotes(trades, quotes), str(blocker / "out"))
+
+
+def events_of(spark, root):
+    from tickflow.jobs.common import tick_events
+
+    return tick_events(spark, root)
