@@ -61,3 +61,17 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
 def test_scan_trade_date_pushes_filter(spark, sf_small):
     plan = plan_of(events.scan_trade_date(spark, sf_small))
     assert "PushedFilters: [IsNotNull(trade_dt), EqualTo(trade_dt" in plan
+
+
+def test_time_series_windows_are_bucketed(spark, sf_small):
+    import re
+
+    plan = plan_of(analytics.quote_trade_analytics(spark, sf_small))
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    assert windows
+    # Every window over a symbol-day is also split by time bucket; only the
+    # per-date calendar window and the per-bucket carry are partitioned otherwise.
+    for line in windows:
+        spec = line.split("], [", 1)[1] if "], [" in line else line
+        if "symbol" in spec and "trade_dt" in spec:
+            assert "__b" in line, line
