@@ -21,7 +21,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     file is the unit of parallelism; feed files are small batches.  Line
     numbers start at 1 and a trailing newline does not make an empty line.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_name"), "value"))
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
