@@ -15,3 +15,19 @@ def test_feed_files_become_numbered_lines(spark, tmp_path):
     got = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.value) for r in rows)
     assert got == [("a.csv", 1, "first,T"), ("a.csv", 2, ""), ("a.csv", 3, "third,Q"),
                    ("b.csv", 1, "only line without newline")]
+
+
+def test_streamed_feed_text_keeps_every_line(spark, tmp_path):
+    from tickflow.streaming.sources import stream_feed_text
+
+    # Feed lines made up for the test.
+    day = tmp_path / "feed" / "2020-08-05"
+    day.mkdir(parents=True)
+    (day / "a.jsonl").write_text('{"event_type":"X"}\n{"event_type":"T"}\n')
+    out, ckpt = tmp_path / "out", tmp_path / "ckpt"
+    q = (stream_feed_text(spark, str(tmp_path / "feed")).writeStream.format("parquet")
+         .option("checkpointLocation", str(ckpt)).trigger(availableNow=True).start(str(out)))
+    q.awaitTermination()
+    rows = spark.read.parquet(str(out)).collect()
+    assert sorted(r.value for r in rows) == ['{"event_type":"T"}', '{"event_type":"X"}']
+    assert all(r.file_name.endswith("a.jsonl") and r.line_no is None for r in rows)
