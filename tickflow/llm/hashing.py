@@ -14,8 +14,10 @@ import pyarrow as pa
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
 _INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
-_SPACE = np.zeros(256, np.bool_)
-_SPACE[[32, *range(9, 14)]] = True
+SPACE = np.zeros(256, np.bool_)
+SPACE[[32, *range(9, 14)]] = True
+#: Everything in ASCII but digits and letters.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 _BYTES[65:91] = _BYTES[97:123]  # A to Z hash as a to z
 
@@ -45,15 +47,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words between white space in all texts, A to Z lower-cased.
+def word_hashes(texts: pa.Array, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words between ``breaks`` (white space) in all texts, A to Z lower-cased.
 
     Returns their hashes, their starts and ends in the bytes of the array, and for
     each text the index of its first word, with the number of words at the end.
     """
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 2, np.bool_)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     borders = offsets[1:-1]
     borders = borders[(borders > 0) & (borders < len(data))]
