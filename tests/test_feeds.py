@@ -13,10 +13,10 @@ from tickflow.jobs import feeds
 from tickflow.operators import normalize as n
 from tests.helpers import assert_same_rows
 
-DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-TS = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{1,6})$")
-INT = re.compile(r"^[+-]?[0-9]+$")
-DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
+TS = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{1,6})\Z")
+INT = re.compile(r"^[+-]?[0-9]+\Z")
+DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
 BAD = (None, "B", None, None, None, None, None, None, None, None, None, None, "B")
 
 

@@ -24,7 +24,9 @@ def exact_mean(total: Column, count: Column, result_type: DecimalType) -> Column
     n = count.cast("decimal(20,0)")
     units = (total * F.lit(10 ** scale).cast("decimal(20,0)")).cast("decimal(38,0)")
     # Half up on the magnitude: floor((2|u| + n) / 2n), then restore the sign.
-    q = F.call_function("div", F.abs(units) * 2 + n, n * 2)
+    # The remainder is taken off first because integer division is 64-bit.
+    doubled, parts = F.abs(units) * 2 + n, n * 2
+    q = ((doubled - doubled % parts) / parts).cast("decimal(38,0)")
     signed = F.when(units < 0, -q).otherwise(q)
     return F.when(count > 0, from_units(signed, result_type))
 
@@ -35,4 +37,4 @@ def from_units(units: Column, result_type: DecimalType) -> Column:
     if scale == 0:
         return units.cast(result_type)
     step = F.lit("0." + "0" * (scale - 1) + "1").cast(DecimalType(scale + 1, scale))
-    return (units.cast("decimal(20,0)") * step).cast(result_type)
+    return (units.cast("decimal(28,0)") * step).cast(result_type)

@@ -4,44 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.jobs.common import eod, eod_classes
+from tickflow.jobs.common import eod, eod_classes, tick_events
+from tickflow.operators.corrections import latest_quotes, latest_trades
 from tickflow.operators import market as m
 from tickflow.operators import timeline as tl
 
 
 def daily_trade_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily open, high, low, last and count per symbol over all exchanges."""
-    trades, _ = eod_classes(spark, root)
+    trades = latest_trades(tick_events(spark, root))
     return m.daily_trade_bars(trades)
 
 
 def minute_trade_bars(spark: SparkSession, root: str) -> DataFrame:
     """One-minute open, high, low, last and count per symbol."""
-    trades, _ = eod_classes(spark, root)
+    trades = latest_trades(tick_events(spark, root))
     return m.minute_trade_bars(trades)
 
 
 def quote_spread_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily quote quality per symbol: spreads, locked and crossed counts, sizes."""
-    _, quotes = eod_classes(spark, root)
+    quotes = latest_quotes(tick_events(spark, root))
     return m.quote_spread_daily(quotes)
 
 
 def crossed_locked_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Latest quotes whose ask is at or below their bid."""
-    _, quotes = eod_classes(spark, root)
+    quotes = latest_quotes(tick_events(spark, root))
     return m.crossed_locked_quotes(quotes)
 
 
 def exchange_trade_share(spark: SparkSession, root: str) -> DataFrame:
     """Each exchange's share of a symbol-day's latest trades."""
-    trades, _ = eod_classes(spark, root)
+    trades = latest_trades(tick_events(spark, root))
     return m.exchange_trade_share(trades)
 
 
 def best_bid_offer(spark: SparkSession, root: str) -> DataFrame:
     """Best bid and offer across exchanges in force at each latest quote."""
-    _, quotes = eod_classes(spark, root)
+    quotes = latest_quotes(tick_events(spark, root))
     return m.best_bid_offer(quotes)
 
 
@@ -59,13 +60,13 @@ def trade_with_prevailing_quote(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_price_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Trades more than 20% away from the 30-minute mean of the other trades."""
-    trades, _ = eod_classes(spark, root)
+    trades = latest_trades(tick_events(spark, root))
     return m.trade_price_outliers(trades)
 
 
 def opening_gap(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol-day's first trade against its prior-day close."""
-    trades, _ = eod_classes(spark, root)
+    trades = latest_trades(tick_events(spark, root))
     frames = tl.instant_frames(tl.trade_instants(trades))
     closes = tl.closing_prices(frames)
     series = trades.select("trade_dt", "symbol").distinct()
@@ -75,19 +76,19 @@ def opening_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def most_active_symbols(spark: SparkSession, root: str) -> DataFrame:
     """The ten most traded symbols of each trade date."""
-    trades, _ = eod_classes(spark, root)
+    trades = latest_trades(tick_events(spark, root))
     return m.most_active_symbols(trades)
 
 
 def approx_distinct_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct symbols traded per trade date and exchange."""
-    trades, _ = eod_classes(spark, root)
+    trades = latest_trades(tick_events(spark, root))
     return m.approx_distinct_symbols(trades)
 
 
 def trade_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile trade prices per symbol-day."""
-    trades, _ = eod_classes(spark, root)
+    trades = latest_trades(tick_events(spark, root))
     return m.trade_price_quantiles(trades)
 
 

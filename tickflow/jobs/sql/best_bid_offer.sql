@@ -26,10 +26,10 @@ WITH {{latest}}, q AS (
   GROUP BY ALL
 )
 SELECT q.trade_dt, q.symbol, q.exchange, q.event_tm, q.event_seq_nb,
-       CASE WHEN q.event_tm IS NULL THEN NULL ELSE b.best_bid END AS best_bid,
-       CASE WHEN q.event_tm IS NULL THEN NULL ELSE b.best_ask END AS best_ask,
-       CASE WHEN q.event_tm IS NULL THEN NULL ELSE coalesce(c.bid_exchanges, 0) END AS bid_exchanges,
-       CASE WHEN q.event_tm IS NULL THEN NULL ELSE coalesce(c.ask_exchanges, 0) END AS ask_exchanges
+       CASE WHEN q.event_tm IS NULL THEN q.bid_pr ELSE b.best_bid END AS best_bid,
+       CASE WHEN q.event_tm IS NULL THEN q.ask_pr ELSE b.best_ask END AS best_ask,
+       CASE WHEN q.event_tm IS NULL THEN CAST(q.bid_pr IS NOT NULL AS BIGINT) ELSE coalesce(c.bid_exchanges, 0) END AS bid_exchanges,
+       CASE WHEN q.event_tm IS NULL THEN CAST(q.ask_pr IS NOT NULL AS BIGINT) ELSE coalesce(c.ask_exchanges, 0) END AS ask_exchanges
 FROM quotes q
 LEFT JOIN best b ON q.trade_dt IS NOT DISTINCT FROM b.trade_dt AND q.symbol IS NOT DISTINCT FROM b.symbol
     AND q.exchange IS NOT DISTINCT FROM b.exchange AND q.event_tm IS NOT DISTINCT FROM b.event_tm

@@ -73,10 +73,12 @@ def eod_reload_dates(spark: SparkSession, root: str) -> DataFrame:
 def analytics_rerun_date(spark: SparkSession, root: str) -> DataFrame:
     """Re-run the analytics of the latest trade date over stored output; read that date back."""
     events = tick_events(spark, root)
-    trade_root, quote_root = _load_eod(spark, events)
     out = fresh_work_path(spark, "quote-trade-analytical")
-    pa.run_analytics(spark, trade_root, quote_root, out)
     last = _greatest_dates(events, 1)
+    # Only that date and the trading day before it can change the result.
+    earlier = events.where((F.col("rec_type") == "T") & (F.col("trade_dt") < F.lit(last[0]))) if last else events
+    needed = last + _greatest_dates(earlier, 1)
+    trade_root, quote_root = _load_eod(spark, events.where(F.col("trade_dt").isin(needed)))
     pa.run_analytics_for_dates(spark, trade_root, quote_root, out, last)
     return st.read_enriched(spark, out).where(F.col("trade_dt").isin(last))
 

@@ -17,10 +17,6 @@ from tickflow.operators.joins import join_null_safe
 from tickflow.operators.timeline import BUCKET_US, instant_frames, prefix_by_time, trade_instants
 from tickflow.schema import PRICE_TYPE, SERIES, avg_type, movement_type, spread_type
 
-# Venue columns are laid out side by side for the best bid and offer; the
-# number of distinct exchange codes is checked against this bound.
-MAX_VENUES = 64
-
 _ORDER_FIELDS = ("event_tm", "event_seq_nb", "exchange", "trade_pr")
 
 
@@ -94,95 +90,68 @@ def exchange_trade_share(trades: DataFrame) -> DataFrame:
     return per.select(*SERIES, "exchange", "trades", (F.col("trades") / total).cast("double").alias("share"))
 
 
-def venues(quotes: DataFrame, limit: int = MAX_VENUES) -> list:
-    """Distinct exchange codes, checked to be at most ``limit``."""
-    found = quotes.select("exchange").distinct().limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(
-            f"more than {limit} distinct exchange codes; raise the venue bound to lay them out side by side"
-        )
-    return sorted((r.exchange for r in found), key=lambda v: (v is not None, v or ""))
-
-
-def _greatest(cols: list[Column]) -> Column:
-    return cols[0] if len(cols) == 1 else F.greatest(*cols)
-
-
-def _least(cols: list[Column]) -> Column:
-    return cols[0] if len(cols) == 1 else F.least(*cols)
-
-
-def bbo_at_instants(
-    quotes: DataFrame, query_instants: DataFrame | None = None, bucket_us: int = BUCKET_US,
-    venue_limit: int = MAX_VENUES,
-) -> DataFrame:
+def bbo_at_instants(quotes: DataFrame, query_instants: DataFrame | None = None, bucket_us: int = BUCKET_US) -> DataFrame:
     """Best bid and offer across exchanges in force at each queried instant.
 
     Each exchange's standing quote at time t is its latest quote of the
     symbol-day at or before t (ties to the greatest sequence number); quotes
-    never expire within the day.  The standing quote of every venue is
-    carried forward by one bucketed running maximum per venue column,
-    computed on instants, then the best prices and the number of venues at
-    them are taken across the columns.  ``query_instants`` holds
-    ``(trade_dt, symbol, event_tm)``; one row per distinct queried instant
-    with a time is returned (an untimed row has no quote in force).  Without
-    ``query_instants`` the quotes' own instants are queried.
+    never expire within the day.  Every queried instant is paired with the
+    exchanges that quote its symbol on its day, and the standing quotes are
+    carried forward by one running maximum per exchange.  ``query_instants``
+    holds ``(trade_dt, symbol, event_tm)``; without it the quotes' own instants
+    are queried.  One row per distinct queried instant with a time is returned,
+    if the symbol has any quote that day.
     """
-    vs = venues(quotes, venue_limit)
+    venue_series = [*SERIES, "exchange"]
     q = quotes.where(F.col("event_tm").isNotNull())
     standing = F.struct("event_tm", "event_seq_nb", "bid_pr", "ask_pr")
-    quote_side = q.groupBy(*SERIES, "event_tm").agg(
-        *[F.max(F.when(F.col("exchange").eqNullSafe(F.lit(v)), standing)).alias(f"__v{i}") for i, v in enumerate(vs)],
-        F.lit(False).alias("__q"),
+    quoted = q.groupBy(*venue_series, "event_tm").agg(F.max(standing).alias("__quote"), F.lit(False).alias("__q"))
+    asked = q if query_instants is None else query_instants.where(F.col("event_tm").isNotNull())
+    asked = asked.select(*SERIES, "event_tm").distinct()
+    pairs = join_null_safe(asked, q.select(*venue_series).distinct(), SERIES, "inner").select(
+        *venue_series, "event_tm", F.lit(None).cast(quoted.schema["__quote"].dataType).alias("__quote"), F.lit(True).alias("__q")
     )
-    if query_instants is None:
-        inst = quote_side.withColumn("__q", F.lit(True))
-    else:
-        timed = query_instants.where(F.col("event_tm").isNotNull())
-        ask_side = timed.select(*SERIES, "event_tm").distinct().select(
-            *SERIES, "event_tm",
-            *[F.lit(None).cast(quote_side.schema[f"__v{i}"].dataType).alias(f"__v{i}") for i in range(len(vs))],
-            F.lit(True).alias("__q"),
-        )
-        inst = quote_side.unionByName(ask_side)
-    run = prefix_by_time(inst, SERIES, "event_tm", {f"__s{i}": (f"__v{i}", "max") for i in range(len(vs))}, bucket_us)
-    run = run.where(F.col("__q"))
-    bids = [F.col(f"__s{i}.bid_pr") for i in range(len(vs))]
-    asks = [F.col(f"__s{i}.ask_pr") for i in range(len(vs))]
-    best = run.select(
-        *SERIES, "event_tm",
-        _greatest(bids).alias("best_bid"),
-        _least(asks).alias("best_ask"),
-        *[b.alias(f"__b{i}") for i, b in enumerate(bids)],
-        *[a.alias(f"__a{i}") for i, a in enumerate(asks)],
+    run = prefix_by_time(quoted.unionByName(pairs), venue_series, "event_tm", {"__standing": ("__quote", "max")}, bucket_us)
+    at = run.where(F.col("__q")).groupBy(*SERIES, "event_tm").agg(
+        F.max("__standing.bid_pr").alias("best_bid"),
+        F.min("__standing.ask_pr").alias("best_ask"),
+        F.collect_list("__standing.bid_pr").alias("__bids"),
+        F.collect_list("__standing.ask_pr").alias("__asks"),
     )
 
-    def at_best(prefix: str, best_col: str) -> Column:
-        hits = [F.when(F.col(f"{prefix}{i}") == F.col(best_col), 1).otherwise(0) for i in range(len(vs))]
-        total = hits[0]
-        for h in hits[1:]:
-            total = total + h
-        return total.cast("long")
+    def at_best(prices: str, best: str) -> Column:
+        return F.size(F.filter(prices, lambda p: p == F.col(best))).cast("long")
 
-    return best.select(
+    return at.select(
         *SERIES, "event_tm", "best_bid", "best_ask",
-        at_best("__b", "best_bid").alias("bid_exchanges"),
-        at_best("__a", "best_ask").alias("ask_exchanges"),
+        at_best("__bids", "best_bid").alias("bid_exchanges"),
+        at_best("__asks", "best_ask").alias("ask_exchanges"),
     )
 
 
-def best_bid_offer(quotes: DataFrame, bucket_us: int = BUCKET_US, venue_limit: int = MAX_VENUES) -> DataFrame:
-    """Best bid and offer across exchanges in force at each quote (the quote itself included)."""
-    best = bbo_at_instants(quotes, None, bucket_us, venue_limit)
+def best_bid_offer(quotes: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
+    """Best bid and offer across exchanges in force at each quote.
+
+    A quote without a time stands on its own row only.
+    """
+    best = bbo_at_instants(quotes, None, bucket_us)
     out = join_null_safe(quotes, best, [*SERIES, "event_tm"], "left")
+    timed = F.col("event_tm").isNotNull()
+
+    def alone(price: str) -> Column:
+        return F.col(price).isNotNull().cast("long")
+
     return out.select(
         "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
-        "best_bid", "best_ask", "bid_exchanges", "ask_exchanges",
+        F.when(timed, F.col("best_bid")).otherwise(F.col("bid_pr")).alias("best_bid"),
+        F.when(timed, F.col("best_ask")).otherwise(F.col("ask_pr")).alias("best_ask"),
+        F.when(timed, F.coalesce("bid_exchanges", F.lit(0))).otherwise(alone("bid_pr")).alias("bid_exchanges"),
+        F.when(timed, F.coalesce("ask_exchanges", F.lit(0))).otherwise(alone("ask_pr")).alias("ask_exchanges"),
     )
 
 
 def trades_outside_bbo(
-    trades: DataFrame, quotes: DataFrame, bucket_us: int = BUCKET_US, venue_limit: int = MAX_VENUES
+    trades: DataFrame, quotes: DataFrame, bucket_us: int = BUCKET_US
 ) -> DataFrame:
     """Trades priced above the best offer or below the best bid in force at their time.
 
@@ -190,7 +159,7 @@ def trades_outside_bbo(
     instant, over all exchanges.  ``side`` is 'above_ask' or 'below_bid';
     ``distance`` is how far outside the quote the price lies.
     """
-    best = bbo_at_instants(quotes, trades, bucket_us, venue_limit).select(*SERIES, "event_tm", "best_bid", "best_ask")
+    best = bbo_at_instants(quotes, trades, bucket_us).select(*SERIES, "event_tm", "best_bid", "best_ask")
     joined = join_null_safe(trades, best, [*SERIES, "event_tm"], "inner")
     above = F.col("trade_pr") > F.col("best_ask")
     below = F.col("trade_pr") < F.col("best_bid")

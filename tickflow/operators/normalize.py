@@ -196,7 +196,11 @@ def parse_json_lines(spark: SparkSession, lines: DataFrame, price_type: DecimalT
     # on the session and left set: the whole job must see the same rule.
     spark.conf.set(ALLOW_DUPLICATE_KEYS, "true")
     wanted = "struct<" + ",".join(f"{k}:variant" for k in JSON_KEYS) + ">"
-    doc = lines.select("*", F.try_variant_get(F.try_parse_json(F.col("value")), "$", wanted).alias("__s"))
+    # The parser ignores what follows a complete value. Inside an array with an
+    # end mark, anything behind the line's object moves or breaks the mark.
+    array = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"end"]')))
+    document = F.when(F.try_variant_get(array, "$[1]", "string") == "end", array)
+    doc = lines.select("*", F.try_variant_get(document, "$[0]", wanted).alias("__s"))
     typed = doc.select(
         *keep,
         F.col("__s").isNotNull().alias("__is_object"),

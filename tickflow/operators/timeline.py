@@ -229,7 +229,8 @@ def attach_prior_close(
     """
     dates = row_dates if row_dates is not None else rows.select("trade_dt")
     priors = prior_trading_dates(trade_dates, dates.distinct())
-    with_prior = rows.join(priors, "trade_dt", "left")
+    # One row for each calendar date, so it is small at any scale.
+    with_prior = rows.join(F.broadcast(priors), "trade_dt", "left")
     c = closes.select(
         F.col("trade_dt").alias("__close_dt"),
         F.col("symbol").alias("__close_symbol"),

@@ -98,10 +98,10 @@ def write_by_trade_date(rows: DataFrame, root: str, overwrite: str = "dynamic")
     """Write rows one folder per ``trade_dt``, replacing only the dates written.
 
     With ``overwrite="static"`` the whole target is replaced instead.  Rows
-    are clustered by date within each task so every task writes one file
-    per date it holds, without a shuffle.
+    are clustered by date first, and Spark splits large dates, so the number
+    of files follows the amount of data and not the number of tasks.
     """
-    (rows.sortWithinPartitions("trade_dt").write
+    (rows.hint("rebalance", "trade_dt").write
      .mode("overwrite").option("partitionOverwriteMode", overwrite)
      .partitionBy("trade_dt").parquet(root))
 
@@ -113,7 +113,7 @@ def write_analytical(enriched: DataFrame, root: str) -> None:
     time within each file.
     """
     out = enriched.select(*ENRICHED_COLUMNS).withColumnRenamed("trade_dt", "date")
-    (out.sortWithinPartitions("date", "event_tm").write
+    (out.hint("rebalance", "date").sortWithinPartitions("date", "event_tm").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(root))
 

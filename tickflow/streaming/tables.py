@@ -57,14 +57,16 @@ class EodUpsert:
         if not touched_rows:
             return
         touched = [r.trade_dt for r in touched_rows]
-        if path_exists(spark, self.trade_root) or path_exists(spark, self.quote_root):
-            merged = merge_latest(self._stored(spark, touched), incoming)
-        else:
-            merged = incoming
         # Spark cannot overwrite folders it is reading, so the merged dates
-        # are staged first; the staging folder is unique to the batch.
+        # are staged first; the staging folder is unique to the batch. If it is
+        # complete, this is a replay, and the stored dates may be half replaced:
+        # only the staged rows are whole then.
         staging = f"{self.staging_root}/batch={batch_id}"
-        merged.select(*EOD_ORDER).write.mode("overwrite").parquet(staging)
+        if not path_exists(spark, f"{staging}/_SUCCESS"):
+            merged = incoming
+            if path_exists(spark, self.trade_root) or path_exists(spark, self.quote_root):
+                merged = merge_latest(self._stored(spark, touched), incoming)
+            merged.select(*EOD_ORDER).write.mode("overwrite").parquet(staging)
         write_eod(spark.read.parquet(staging).select(*EOD_ORDER), self.trade_root, self.quote_root)
         if self.on_dates is not None:
             self.on_dates(spark, touched)
