@@ -7,6 +7,7 @@ import pytest
 from tickflow.jobs import analytics, events, feeds, market
 from tickflow.jobs.common import eod_classes
 from tickflow.operators.corrections import latest_events
+from tickflow.plans.analytics import enrich_quotes
 from tickflow.plans import eod as pe
 from tickflow.session import fresh_work_path
 from tickflow.sources import tables as st
@@ -66,7 +67,8 @@ def test_scan_trade_date_pushes_filter(spark, sf_small):
 def test_time_series_windows_are_bucketed(spark, sf_small):
     import re
 
-    plan = plan_of(analytics.quote_trade_analytics(spark, sf_small))
+    # The job itself returns its stored result, so the plan that makes it is looked at.
+    plan = plan_of(enrich_quotes(*eod_classes(spark, sf_small)))
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
     assert windows
     # Every window over a symbol-day is also split by time bucket; only the
