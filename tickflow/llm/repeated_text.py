@@ -11,7 +11,6 @@ are instead dealt out by the hash of each window.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
