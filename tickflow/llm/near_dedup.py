@@ -7,9 +7,10 @@ among the few rarest pairs of each (its prefix), and only that prefix is joined;
 values that many dissimilar texts share are skipped. Pairs that agree on enough
 coordinates are confirmed on the full shingle sets.
 
-In a list of postings not every pair is compared: each member meets the list's
-most typical member first. Only classes which that leaves apart are then compared
-with each other, so large groups of copies cost as many pairs as members.
+Each member of a list of postings meets the list's most typical member first. Lists
+whose members that leaves in several components are then cut into blocks of bounded
+size, and every two blocks are compared in one task. A task skips pairs that are
+already connected and returns only links that connect something new.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ COORDINATES = 64
 #: Standard deviations below the expected number of equal coordinates at which a
 #: pair is given up: about three in a million pairs just at the threshold.
 MARGIN = 4.6
+#: Classes, and shingles of all its classes, in a block of a list of postings.
+BLOCK_CLASSES = 512
+BLOCK_SHINGLES = 2_000_000
 
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -96,6 +100,46 @@ def _confirm(similarity: float):
     return confirm
 
 
+def new_links(keys: list, component: np.ndarray, part: np.ndarray, signed: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple]:
+    """Links between the classes of two parts, or within one, that join different components."""
+    percent, least, found = round(similarity * 100), least_matches(similarity), []
+    component = component.copy()
+    sizes = np.array([len(s) for s in sets])
+    shingles, place = np.unique(np.concatenate(sets), return_inverse=True)
+    places = np.split(place, np.cumsum(sizes)[:-1])
+    marked = np.zeros(len(shingles), np.bool_)
+    right = np.flatnonzero(part == part.max())
+    for a in np.flatnonzero(part == part.min()):
+        near = right[component[right] != component[a]]
+        near = near[np.minimum(sizes[near], sizes[a]) * 100 >= np.maximum(sizes[near], sizes[a]) * percent]
+        equal = np.count_nonzero(signed[near] == signed[a], axis=1)
+        marked[places[a]] = True
+        for b in near[np.argsort(-equal, kind="stable")][: np.count_nonzero(equal >= least)]:
+            if component[a] != component[b]:
+                both = np.count_nonzero(marked[places[b]])
+                if 100 * both >= percent * (sizes[a] + sizes[b] - both):
+                    found.append((keys[a], keys[b]))
+                    component[component == component[b]] = component[a]
+        marked[places[a]] = False
+    return found
+
+
+def _link_blocks(similarity: float):
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for members in batch.column("members"):
+                members = members.values
+                component = members.field("root").dictionary_encode().indices.to_numpy()
+                signed = members.field("signature").flatten().to_numpy().reshape(-1, COORDINATES)
+                sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in members.field("shingles")]
+                found += new_links(members.field("set_key").to_pylist(), component, members.field("part").to_numpy(), signed, sets, similarity)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], names=["a", "b"])
+
+    return link
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of the links ``a, b``: nodes of one component share a root.
 
@@ -174,14 +218,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     links = stage_table(confirmed(pairs), "near")
     roots = connected(links)
 
-    # Whoever still shares a list with another component is compared with all of it.
+    # Lists with several components; of two members, one was the centre.
     placed = lists.join(roots, lists["set_key"] == roots["node"], "left").select("posting", "set_key", F.coalesce("root", "set_key").alias("root"))
-    open_lists = placed.groupBy("posting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("posting")
-    placed = stage_table(placed.join(open_lists, "posting"), "near")
-    other = placed.select("posting", F.col("set_key").alias("b"), F.col("root").alias("root_b"))
-    rest = placed.select("posting", F.col("set_key").alias("a"), "root").join(other, "posting").where("root < root_b").select("a", "b").distinct()
-    rest = rest.join(pairs, ["a", "b"], "left_anti").join(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    more = stage_table(confirmed(rest), "near")
+    placed = stage_table(placed.join(met.select("set_key", "n"), "set_key"), "near")
+    measured = placed.groupBy("posting").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("classes"), F.sum("n").alias("shingles"))
+    parts = F.ceil(F.greatest(F.col("classes") / BLOCK_CLASSES, F.col("shingles") / BLOCK_SHINGLES))
+    open_lists = measured.where("low != high and classes > 2").select("posting", parts.alias("parts"))
+    members = placed.join(open_lists, "posting").withColumn("part", F.pmod(F.xxhash64("set_key"), "parts"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    members = members.join(met.select("set_key", "signature"), "set_key").join(sets, "set_key")
+    blocks_of_two = members.groupBy("posting", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"))
+    compared = blocks_of_two.agg(F.collect_list(F.struct("set_key", "root", "part", "signature", "shingles")).alias("members"))
+    more = stage_table(compared.select("members").mapInArrow(_link_blocks(similarity), "a binary, b binary"), "near")
     if not more.isEmpty():
         roots = connected(links.union(more))
 
