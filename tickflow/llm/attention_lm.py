@@ -1,5 +1,8 @@
 """Text scores from a small causal self-attention model, trained here in numpy.
 
+The weights are learned from every training document: all tasks train copies of
+the model on their own documents, and the copies are averaged after each round.
+
 The model reads subword ids. It predicts the class of the next id from a window of
 those before it; within a class, ids follow their frequency. Windows overlap by
 half, and each id is scored once, in the window that gives it the longer context.
@@ -11,7 +14,8 @@ words are looked up in a bounded table that each task has, all others are joined
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.hashing import word_hashes
-from tickflow.llm.subword_codec import MARK, Codec, model_file, worker_codec
+from tickflow.llm.subword_codec import MARK, Codec, Model, model_file, worker_codec
 from tickflow.llm.tables import blocks, documents, held_out, id_and_text
 from tickflow.session import stage_table
 
 CONTEXT, SCORED = 32, 16
 WIDTH, CLASSES = 16, 128
-STEPS, BATCH = 600, 96
-#: Documents, in expectation, on which the attention weights are trained.
-TRAINING_DOCS = 500
+#: Windows in a training step, and steps that a small corpus is repeated for.
+BATCH, LEAST_STEPS = 96, 600
+#: Times that the copies of the model are averaged.
+ROUNDS = 4
+#: Subwords, about, that one task trains on in all rounds together.
+TASK_SUBWORDS = 4_000_000
 #: Words whose counts every task holds (16 bytes each).
 FREQUENT_WORDS = 500_000
 #: Weight of the attention model in a word's probability.
@@ -40,9 +47,10 @@ END_WORD = np.uint64(0x5DEECE66D1234567)
 class AttentionModel:
     """One attention head over subword embeddings, with a class-factored output."""
 
-    def __init__(self, ids: np.ndarray, vocabulary: int, seed: int = 3):
+    def __init__(self, counts: np.ndarray, seed: int = 3):
+        """``counts`` has the number of times that each subword occurs in the training texts."""
         random = np.random.default_rng(seed)
-        counts = np.bincount(ids, minlength=vocabulary) + 0.1
+        vocabulary, counts = len(counts), counts + 0.1
         order = np.argsort(-counts, kind="stable")
         own = CLASSES * 3 // 4  # the most frequent ids are classes by themselves
         self.of = np.empty(vocabulary, np.int64)
@@ -60,63 +68,96 @@ class AttentionModel:
         # A scored position sees itself and everything before it.
         self.mask = np.where(np.arange(CONTEXT) <= np.arange(CONTEXT - SCORED, CONTEXT)[:, None], 0, -1e9).astype(np.float32)
 
+    def copy(self) -> AttentionModel:
+        """The same model with weights of its own."""
+        other = copy(self)
+        other.w = {n: p.copy() for n, p in self.w.items()}
+        return other
+
     def forward(self, inputs: np.ndarray, padding: np.ndarray):
-        """Log probabilities of the next class at the last SCORED places of each window."""
-        w = self.w
-        x = w["embed"][inputs] + w["place"]
-        tail = x[:, -SCORED:]
-        q, k, v = tail @ w["query"], x @ w["key"], x @ w["value"]
-        a = q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + self.mask + padding[:, None, :]
-        a = np.exp(a - a.max(axis=2, keepdims=True))
+        """Scores of the next class, not normalised, for the last SCORED places of each window in a row."""
+        w, n = self.w, len(inputs)
+        x = w["embed"][inputs]
+        x += w["place"]
+        tail, x = x[:, -SCORED:].reshape(-1, WIDTH), x.reshape(-1, WIDTH)
+        q, k, v = ((m @ w[name]).reshape(n, -1, WIDTH) for m, name in ((tail, "query"), (x, "key"), (x, "value")))
+        a = q @ k.transpose(0, 2, 1)
+        a *= np.float32(WIDTH**-0.5)
+        a += self.mask
+        a += padding[:, None, :]
+        a -= a.max(axis=2, keepdims=True)
+        np.exp(a, out=a)
         a /= a.sum(axis=2, keepdims=True)
-        h = np.tanh(tail @ w["last"] + a @ v)
-        logits = h @ w["out"] + w["bias"]
-        logits -= logits.max(axis=2, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=2, keepdims=True))
+        h = np.tanh(tail @ w["last"] + (a @ v).reshape(-1, WIDTH))
+        logits = h @ w["out"]
+        logits += w["bias"]
+        logits -= logits.max(axis=1, keepdims=True)
         return logits, (x, tail, q, k, v, a, h)
 
     def gradients(self, inputs: np.ndarray, padding: np.ndarray, targets: np.ndarray, valid: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean cross entropy over the valid targets."""
-        w = self.w
-        logits, (x, tail, q, k, v, a, h) = self.forward(inputs, padding)
-        d = np.exp(logits)
-        np.put_along_axis(d, targets[..., None], np.take_along_axis(d, targets[..., None], 2) - 1, 2)
-        d *= (valid / max(1, valid.sum()))[..., None].astype(np.float32)
-        flat = lambda m: m.reshape(-1, m.shape[-1])
-        g = {"out": flat(h).T @ flat(d), "bias": flat(d).sum(axis=0)}
+        """Gradients of the mean cross entropy over the valid targets; that of ``embed`` has a row for each input."""
+        w, n = self.w, len(inputs)
+        d, (x, tail, q, k, v, a, h) = self.forward(inputs, padding)
+        np.exp(d, out=d)
+        d /= d.sum(axis=1, keepdims=True)
+        d[np.arange(len(d)), targets.ravel()] -= 1
+        d *= (valid.reshape(-1, 1) / max(1, valid.sum())).astype(np.float32)
+        flat = lambda m: m.reshape(-1, WIDTH)
+        g = {"out": h.T @ d, "bias": d.sum(axis=0)}
         dy = (d @ w["out"].T) * (1 - h * h)
-        g["last"] = flat(tail).T @ flat(dy)
-        da, dv = dy @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dy
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True)) / np.float32(WIDTH**0.5)
-        dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-        g["query"], g["key"], g["value"] = flat(tail).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv)
-        dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, -SCORED:] += dq @ w["query"].T + dy @ w["last"].T
-        g["place"], g["embed"] = dx.sum(axis=0), np.zeros_like(w["embed"])
-        np.add.at(g["embed"], inputs, dx)
+        g["last"] = tail.T @ dy
+        by_window = dy.reshape(n, SCORED, WIDTH)
+        da, dv = by_window @ v.transpose(0, 2, 1), flat(a.transpose(0, 2, 1) @ by_window)
+        ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
+        dq, dk = flat(ds @ k), flat(ds.transpose(0, 2, 1) @ q)
+        g["query"], g["key"], g["value"] = tail.T @ dq, x.T @ dk, x.T @ dv
+        dx = (dk @ w["key"].T + dv @ w["value"].T).reshape(n, CONTEXT, WIDTH)
+        dx[:, -SCORED:] += (dq @ w["query"].T + dy @ w["last"].T).reshape(n, SCORED, WIDTH)
+        g["place"], g["embed"] = dx.sum(axis=0), flat(dx)
         return g
 
-    def train(self, texts: list[np.ndarray], steps: int = STEPS, rate: float = 0.01, seed: int = 4) -> None:
-        """Adam on random batches of windows."""
-        inputs, padding, targets, valid = windows(texts)
-        random = np.random.default_rng(seed)
+    def train(self, parts: Iterable[list[np.ndarray]], passes: int, steps: float, done: float = 0.0, share: float = 1.0, rate: float = 0.01) -> np.ndarray:
+        """Adam on batches of windows, ``passes`` times over each part; returns how often each subword was read.
+
+        The rate falls from the share ``done`` of the whole training by ``share`` over
+        the expected number of ``steps``.
+        """
+        random = np.random.default_rng(4)
         mean, square = ({n: np.zeros_like(p) for n, p in self.w.items()} for _ in range(2))
-        for step in range(1, steps + 1):
-            rows = random.integers(0, len(inputs), BATCH)
-            for n, g in self.gradients(inputs[rows], padding[rows], self.of[targets[rows]], valid[rows]).items():
-                mean[n] += 0.1 * (g - mean[n])
-                square[n] += 0.01 * (g * g - square[n])
-                scale = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-                self.w[n] -= (scale * mean[n] / (np.sqrt(square[n]) + 1e-8)).astype(np.float32)
+        seen, step = np.zeros(len(self.of), np.int64), 0
+        for texts in parts:
+            inputs, padding, targets, valid = windows(texts)
+            for _ in range(passes):
+                order = random.permutation(len(inputs))
+                for at in range(0, len(order), BATCH):
+                    rows, step = order[at : at + BATCH], step + 1
+                    ids = inputs[rows].ravel()
+                    gradients = self.gradients(inputs[rows], padding[rows], self.of[targets[rows]], valid[rows])
+                    # Only the embeddings that were read are updated.
+                    by_id = np.argsort(ids, kind="stable")
+                    first = np.flatnonzero(np.diff(ids[by_id], prepend=-1))
+                    read = ids[by_id[first]]
+                    seen[read] += np.diff(first, append=len(ids))
+                    gradients["embed"] = np.add.reduceat(gradients["embed"][by_id], first)
+                    now = rate * max(0.01, 1 - done - share * min(1.0, step / steps)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+                    for n, g in gradients.items():
+                        part = read if n == "embed" else slice(None)
+                        m, s = mean[n][part], square[n][part]
+                        m = m + np.float32(0.1) * (g - m)
+                        s = s + np.float32(0.01) * (g * g - s)
+                        mean[n][part], square[n][part] = m, s
+                        self.w[n][part] -= np.float32(now) * m / (np.sqrt(s) + np.float32(1e-8))
+        return seen
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of every id of all texts, one after another."""
         inputs, padding, targets, valid = windows(texts)
-        out = np.empty(targets.shape)
-        for at in range(0, len(inputs), 1024):
-            part = slice(at, at + 1024)
+        out = self.inside[targets]
+        for at in range(0, len(inputs), 128):
+            part = slice(at, at + 128)
             logits, _ = self.forward(inputs[part], padding[part])
-            out[part] = np.take_along_axis(logits, self.of[targets[part]][..., None], 2)[..., 0] + self.inside[targets[part]]
+            chosen = logits[np.arange(len(logits)), self.of[targets[part]].ravel()]
+            out[part] += (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).reshape(-1, SCORED)
         return out[valid]
 
 
@@ -157,13 +198,80 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(tally, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train_model(docs: DataFrame, codec: Codec, training_docs: int = TRAINING_DOCS) -> AttentionModel:
-    """Train the attention weights on a bounded sample of documents."""
-    n = docs.count()
-    sample = docs.select("text").sample(min(1.0, training_docs / n), seed=13).toArrow().column("text").to_pylist() if n else []
-    texts = subwords(codec, sample or [""])
-    model = AttentionModel(np.concatenate(texts), len(codec.table))
-    model.train(texts)
+def encode_training(docs: DataFrame, sentencepiece_model: bytes) -> DataFrame:
+    """``ids, part``: the subwords of each document as bytes of 32-bit numbers, and the round that reads it."""
+    shared = docs.sparkSession.sparkContext.broadcast(sentencepiece_model)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = worker_codec(shared)
+        for block in blocks(batches):
+            ids = [i.astype(np.int32).tobytes() for i in subwords(codec, block.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), block.column("part")], names=["ids", "part"])
+
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).cast("int").alias("part")
+    return stage_table(docs.select("text", part).mapInArrow(encode, "ids binary, part int"), "subwords")
+
+
+def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The texts of ``encode_training``, some at a time."""
+    for block in blocks(batches, "ids"):
+        yield [np.frombuffer(ids, np.int32) for ids in block.column("ids").to_pylist()]
+
+
+def count_subwords(encoded_docs: DataFrame, vocabulary: int) -> np.ndarray:
+    """How often each subword occurs in all documents."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(vocabulary, np.int64)
+        for texts in encoded(batches):
+            n += np.bincount(np.concatenate(texts), minlength=vocabulary)
+        found = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[found])], names=["id", "n"])
+
+    sums = encoded_docs.select("ids").mapInArrow(tally, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(vocabulary, np.int64)
+    counts[sums.column("id").to_numpy()] = sums.column("n").to_numpy()
+    return counts
+
+
+def train_model(docs: DataFrame, sentencepiece_model: bytes) -> AttentionModel:
+    """Train the attention weights on all documents.
+
+    In each round, every task goes on from the same weights with its share of the
+    documents. The changes are averaged by how much each task has read; those of an
+    embedding by how often the task has read that subword. Every document is read in
+    one round; a corpus too small for LEAST_STEPS is repeated in all of them.
+    """
+    context = docs.sparkSession.sparkContext
+    docs = encode_training(docs, sentencepiece_model)
+    counts = count_subwords(docs, len(Model(sentencepiece_model).pieces))
+    model, total = AttentionModel(counts), int(counts.sum())
+    if not total:
+        return model
+    tasks, least = max(1, total // TASK_SUBWORDS), LEAST_STEPS * BATCH * SCORED
+    passes = -(-least // (total * ROUNDS)) if total < least else 1
+    steps = max(total * passes if total < least else total / ROUNDS, 1) / tasks / BATCH / SCORED
+    sizes = {n: p.size for n, p in model.w.items()}
+    for turn in range(ROUNDS):
+        shared = context.broadcast(model)
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = shared.value.copy()
+            seen = own.train(encoded(batches), passes, steps, turn / ROUNDS, 1 / ROUNDS)
+            if seen.any():
+                changes = [(own.w[n] - p) * (seen[:, None] if n == "embed" else seen.sum()) for n, p in shared.value.w.items()]
+                flat = np.concatenate([*(c.ravel() for c in changes), seen]).astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array([flat.tobytes()], pa.binary())], names=["changes"])
+
+        read = docs if total < least else docs.where(F.col("part") == turn)
+        changes = read.select("ids").coalesce(tasks).mapInArrow(train, "changes binary").rdd.map(lambda row: np.frombuffer(row[0]))
+        summed = changes.treeAggregate(np.zeros(1), np.add, np.add, depth=3)
+        if len(summed) > 1:
+            *parts, seen = np.split(summed, np.cumsum(list(sizes.values())))
+            model = model.copy()
+            for (n, p), change in zip(model.w.items(), parts):
+                weight = np.maximum(seen, 1)[:, None] if n == "embed" else seen.sum()
+                p += (change.reshape(p.shape) / weight).astype(np.float32)
     return model
 
 
@@ -185,7 +293,7 @@ def score_texts(docs: DataFrame, training: DataFrame, sentencepiece_model: bytes
     words, known = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(words)
     shared_model = spark.sparkContext.broadcast(sentencepiece_model)
-    shared = spark.sparkContext.broadcast((words[order], known[order], train_model(training, Codec(sentencepiece_model))))
+    shared = spark.sparkContext.broadcast((words[order], known[order], train_model(training, sentencepiece_model)))
     scale = np.log10(tokens + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
