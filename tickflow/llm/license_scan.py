@@ -5,10 +5,13 @@ three neighbouring groups goes into an inverted index, so five equal words in a
 row always meet in it. Where a document meets the index, the template is aligned
 with the words around that place, within a band that allows for some added and
 missing words. A match is reported with the share of the template's words found.
+It needs all words that tell the license from its variants, and of matches that
+share most of their words only the one with the most is reported.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,6 +70,11 @@ def align(template: list[int], words: list[int], shift: int) -> list[tuple[int,
     return pairs[::-1]
 
 
+def contains(words: list[int], phrases: list[list[int]]) -> bool:
+    """Whether each phrase stands somewhere in the words without a gap."""
+    return all(any(words[k : k + len(p)] == p for k, word in enumerate(words) if word == p[0]) for p in phrases)
+
+
 class LicenseIndex:
     """The inverted index over all templates."""
 
@@ -74,6 +82,8 @@ class LicenseIndex:
         self.names = [name for name, _ in templates]
         hashes, _, _, firsts = word_hashes(pa.array([text for _, text in templates]), PUNCTUATION)
         self.words = [hashes[a:b].tolist() for a, b in zip(firsts[:-1], firsts[1:])]
+        #: Phrases in braces, which a match of the template must have.
+        self.needed = [[word_hashes(pa.array([p]), PUNCTUATION)[0].tolist() for p in re.findall("{(.+?)}", text)] for _, text in templates]
         prints, template, word = fingerprints(hashes, firsts)
         order = np.argsort(prints, kind="stable")
         self.prints, self.template, self.word = prints[order], template[order], word[order]
@@ -96,24 +106,26 @@ class LicenseIndex:
             last = (row, template, shift)
             first = max(0, shift - BAND)
             words = hashes[firsts[row] + first : min(firsts[row + 1], firsts[row] + shift + len(self.words[template]) + BAND)].tolist()
+            if not contains(words, self.needed[template]):
+                continue
             pairs = align(self.words[template], words, shift - first)
             coverage = len(pairs) / len(self.words[template])
-            if coverage < COVERAGE:
+            if coverage < COVERAGE or not contains(words[pairs[0][1] : pairs[-1][1] + 1], self.needed[template]):
                 continue
             begin, end = (firsts[row] + first + pairs[k][1] for k in (0, -1))
             start = len(data[offsets[row] : starts[begin]].tobytes().decode())
             match = {"license": self.names[template], "start": start, "end": start + len(data[starts[begin] : stops[end]].tobytes().decode()), "coverage": coverage}
-            found[row].append(match)
-        return [outermost(f) for f in found]
+            found[row].append((match, {first + j for _, j in pairs}))
+        return [best(f) for f in found]
 
 
-def outermost(matches: list[dict]) -> list[dict]:
-    """The matches by place, without those inside another match of the same license."""
-    kept: list[dict] = []
-    for m in sorted(matches, key=lambda m: (m["start"], -m["end"], m["license"], -m["coverage"])):
-        if not any(k["license"] == m["license"] and k["end"] >= m["end"] for k in kept):
-            kept.append(m)
-    return kept
+def best(matches: list[tuple[dict, set[int]]]) -> list[dict]:
+    """The matches by place, without those that share most of their words with a larger one."""
+    kept: list[tuple[dict, set[int]]] = []
+    for m, words in sorted(matches, key=lambda m: (-len(m[1]), -m[0]["coverage"], m[0]["start"], m[0]["license"])):
+        if not any(2 * len(words & others) > len(words) for _, others in kept):
+            kept.append((m, words))
+    return sorted((m for m, _ in kept), key=lambda m: (m["start"], -m["end"], m["license"]))
 
 
 def license_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
