@@ -20,7 +20,7 @@ from tickflow.session import stage_table
 
 
 def identify(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
+    """Drop documents without any letter, in which no language can be recognised."""
     return keep_identified(docs, learn_profiles(docs.where(~held_out(docs["doc_id"], 3, 1))))
 
 

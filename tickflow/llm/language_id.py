@@ -125,12 +125,19 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataF
 
 
 def keep_identified(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
-    """The documents, with all their columns, that have a language."""
+    """The documents, with all their columns, that have a language.
+
+    Any text with a letter has one: the nearest profile counts however far it is, and
+    without profiles the language is only unknown.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(Profiles(profiles))
 
+    def identified(text: str | None) -> bool:
+        return shared.value.predict(text)[0] != UNDETERMINED if profiles else len(ngrams(text or "")[0]) > 0
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            known = [shared.value.predict(t)[0] != UNDETERMINED for t in block.column("text").to_pylist()]
+            known = [identified(t) for t in block.column("text").to_pylist()]
             yield block.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
