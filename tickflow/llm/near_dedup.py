@@ -30,9 +30,9 @@ from tickflow.session import stage_table
 
 WIDTH = 5
 COORDINATES = 64
-#: Standard deviations below the expected number of equal coordinates at which a
-#: pair is given up: about three in a million pairs just at the threshold.
-MARGIN = 4.6
+#: Chance at most that a pair just at the threshold has too few equal coordinates
+#: and is missed.
+MISSED = 3e-6
 #: Classes, and shingles of all its classes, in a block of a list of postings.
 BLOCK_CLASSES = 512
 BLOCK_SHINGLES = 2_000_000
@@ -41,9 +41,13 @@ _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def least_matches(similarity: float) -> int:
-    """Equal coordinates that a pair of this similarity nearly always has."""
-    deviation = math.sqrt(similarity * (1 - similarity) / COORDINATES)
-    return max(1, math.floor(COORDINATES * (similarity - MARGIN * deviation)))
+    """Equal coordinates that a pair of this similarity has but for a chance of MISSED, and one at least."""
+    fewer = 0.0
+    for equal in range(COORDINATES):
+        fewer += math.comb(COORDINATES, equal) * similarity**equal * (1 - similarity) ** (COORDINATES - equal)
+        if fewer > MISSED:
+            return max(1, equal)
+    return COORDINATES
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
