@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.decontaminate import benchmark_overlap
+from tickflow.llm.decontaminate import WINDOW, benchmark_overlap, words
 from tickflow.llm.exact_dedup import exact_duplicates
 from tickflow.llm.language_id import keep_identified, learn_profiles
 from tickflow.llm.near_dedup import near_duplicates
@@ -35,8 +35,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that repeat ten or more consecutive words of a benchmark item."""
-    return drop_documents(docs, benchmark_overlap(docs, benchmark(spark, root)).where("contaminated"))
+    """Drop documents that repeat ten or more consecutive words of a benchmark item.
+
+    Shorter items drop nothing: a word like "yes" says nothing about where a text is from.
+    """
+    items = benchmark(spark, root)
+    items = items.where(F.size(words(F.coalesce(items["text"], F.lit("")))) >= WINDOW)
+    return drop_documents(docs, benchmark_overlap(docs, items).where("contaminated"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
