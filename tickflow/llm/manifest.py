@@ -20,7 +20,6 @@ from tickflow.session import stage_table
 #: Children of a node.
 FANOUT = 16
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SEGMENT = "struct<left:string,right:string>"
 
 
@@ -112,21 +111,23 @@ def descend(paths: DataFrame, records: list[DataFrame], down_to: int) -> DataFra
     return paths
 
 
-def build_manifest(docs: DataFrame) -> DataFrame:
-    """A proof for every row of ``docs``, and whether its tampered copy still passes.
+def prove_rows(docs: DataFrame, received: str = "text") -> DataFrame:
+    """A proof for every row of ``docs``, and whether the text received of it passes.
 
-    Tampering lower-cases the text of the rows whose id has a crc32 that 5 divides.
-    Per row: its ``leaf`` digest, the ``subroot`` of its source, the ``root``, the
-    digest ``proof_sha256`` of all siblings from the leaf up, ``folded_root``, which
-    hashes the tampered leaf with these siblings, and ``verified``, whether that is the
-    root. A null source is a source; null ids come first and are never tampered with.
-    Equal rows get a leaf each. An empty table gives no rows.
+    ``received`` names a column with each row's text as it came back from elsewhere, a
+    mirror for example. Per row: its ``leaf`` digest, the ``subroot`` of its source, the
+    ``root``, the digest ``proof_sha256`` of all siblings from the leaf up,
+    ``folded_root``, which hashes the received row with these siblings, and
+    ``verified``, whether that is the root. A null source is a source; null ids come
+    first. Equal rows get a leaf each. An empty table gives no rows.
     """
     columns = {c: docs[c] for c in FIELDS}
-    tampered = columns | {"text": F.translate(columns["text"], _UPPER, _LOWER)}
-    change = F.crc32(columns["doc_id"].cast("string").cast("binary")) % 5 == 0
-    leaves = docs.select("doc_id", "source", leaf_digest(list(columns.values())).alias("digest"), F.when(change, leaf_digest(list(tampered.values()))).alias("seen"))
-    leaves = stage_table(ranked(leaves, "source", ["doc_id", "digest"]), "manifest")
+    other = ~docs[received].eqNullSafe(docs["text"])
+    leaves = docs.select(
+        "doc_id", "source", leaf_digest(list(columns.values())).alias("digest"),
+        F.when(other, leaf_digest(list((columns | {"text": docs[received]}).values()))).alias("seen"),
+    )
+    leaves = stage_table(ranked(leaves, "source", ["doc_id", "digest", "seen"]), "manifest")
 
     subroots, records = hash_runs(leaves, "source")
     subroots = stage_table(subroots.withColumn("all", F.lit(0)), "manifest")
@@ -163,5 +164,5 @@ def build_manifest(docs: DataFrame) -> DataFrame:
 
 
 def document_proofs(spark: SparkSession, root: str) -> DataFrame:
-    """Proofs of every document of the documents table."""
-    return build_manifest(documents(spark, root))
+    """Proofs of every document of the documents table, as it is stored."""
+    return prove_rows(documents(spark, root))
