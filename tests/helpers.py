@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["csv_lines", "json_lines", "tick_events", "late_ticks"]
+TABLES = ["csv_lines", "json_lines", "tick_events", "late_ticks", "sized_trades"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -64,16 +64,31 @@ def test_scan_trade_date_pushes_filter(spark, sf_small):
     assert "PushedFilters: [IsNotNull(trade_dt), EqualTo(trade_dt" in plan
 
 
-def test_time_series_windows_are_bucketed(spark, sf_small):
+def test_long_series_are_cut_into_ranges_of_bounded_size(spark, tmp_path):
+    from collections import Counter
+
+    from tickflow.operators.timeline import time_ranges
+
+    # One symbol has most rows, and most of those within a few minutes.
+    second = 1_000_000
+    keys = [("HOT", 34_200 * second + k * second // 10) for k in range(4_000)]
+    keys += [("HOT", 40_000 * second + k * 30 * second) for k in range(300)] + [("LOW", k * second) for k in range(50)]
+    spark.createDataFrame(keys, "symbol string, __key long").write.parquet(str(tmp_path / "rows"))
+    rows = time_ranges(spark.read.parquet(str(tmp_path / "rows")), ["symbol"], task_rows=200)
+    sizes = Counter((r.symbol, r["__b"]) for r in rows.collect())
+    assert sum(sizes.values()) == len(keys)
+    assert max(sizes.values()) <= 200 + 10  # ten rows lie in the fullest second
+    assert sum(symbol == "LOW" for symbol, _ in sizes) == 1
+
+
+def test_windows_of_long_series_stay_within_their_ranges(spark, sf_small):
     import re
 
     # The job itself returns its stored result, so the plan that makes it is looked at.
-    plan = plan_of(enrich_quotes(*eod_classes(spark, sf_small)))
+    plan = plan_of(enrich_quotes(*eod_classes(spark, sf_small), task_rows=20))
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
     assert windows
-    # Every window over a symbol-day is also split by time bucket; only the
-    # per-date calendar window and the per-bucket carry are partitioned otherwise.
+    # Only the windows over the few carried rows and histogram cells span a series.
     for line in windows:
-        spec = line.split("], [", 1)[1] if "], [" in line else line
-        if "symbol" in spec and "trade_dt" in spec:
+        if "__key" in line:
             assert "__b" in line, line

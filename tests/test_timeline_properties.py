@@ -59,27 +59,26 @@ def unique_keys(rows):
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(trade, min_size=1, max_size=40).map(unique_keys),
-       bucket_min=st.sampled_from([7, 30, 45]))
-def test_moving_average_asof_and_rank_match_brute_force(spark, rows, bucket_min):
+       task_rows=st.sampled_from([2, 7, 1000]))
+def test_moving_average_asof_and_rank_match_brute_force(spark, rows, task_rows):
     df = spark.createDataFrame(
         [(dt.date(2024, 3, 1), s, e, t, q, p) for s, t, q, e, p in rows],
         "trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, event_seq_nb int, trade_pr decimal(18,4)",
     )
-    bucket = bucket_min * MIN
     got = {(r.symbol, r.event_tm, r.event_seq_nb, r.exchange): (r.mov_avg_pr, r.frame_trades)
-           for r in tl.moving_avg_price(df, bucket_us=bucket).collect()}
+           for r in tl.moving_avg_price(df, task_rows=task_rows).collect()}
     assert got == brute_moving_avg(rows)
 
     queries = sorted({(s, BASE + dt.timedelta(minutes=m)) for s in ("AAA", "BBB") for m in range(-5, 210, 10)})
     qdf = spark.createDataFrame([(dt.date(2024, 3, 1), s, t) for s, t in queries],
                                 "trade_dt date, symbol string, event_tm timestamp_ntz")
-    frames = tl.instant_frames(tl.trade_instants(df), bucket_us=bucket)
+    frames = tl.instant_frames(tl.trade_instants(df), task_rows=task_rows)
     at = {(r.symbol, r.event_tm): r.last_trade_pr
-          for r in tl.last_trade_at_instants(frames, qdf, bucket_us=bucket).collect()}
+          for r in tl.last_trade_at_instants(frames, qdf, task_rows=task_rows).collect()}
     assert at == brute_asof(rows, queries)
 
     ranks = {(r.symbol, r.event_tm, r.event_seq_nb, r.exchange): r.time_rank
-             for r in tl.rank_by_recency(df, bucket_us=bucket).collect()}
+             for r in tl.rank_by_recency(df, task_rows=task_rows).collect()}
     for s, t, q, e, _ in rows:
         later = sum(1 for r in rows if r[0] == s and r[1] > t)
         assert ranks[(s, t, q, e)] == later + 1

@@ -23,8 +23,3 @@ def micros(ts: Column) -> Column:
 def truncate_micros(ts: Column, step_us: int) -> Column:
     """``ts`` rounded down to a multiple of ``step_us`` microseconds, still zone-less."""
     return F.timestamp_add("MICROSECOND", -F.pmod(micros(ts), F.lit(step_us)), ts)
-
-
-def bucket_of(ts: Column, bucket_us: int) -> Column:
-    """Index of the fixed-width time bucket holding ``ts``."""
-    return F.floor(micros(ts) / F.lit(bucket_us)).cast("long")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators.corrections import latest_events, split_classes
+from tickflow.operators.corrections import latest_events, latest_sized_trades, split_classes
 from tickflow.sources.feeds import read_line_table
 from tickflow.sources.tables import read_events
 from tickflow.session import stage_table
@@ -24,6 +24,11 @@ def late_ticks(spark: SparkSession, root: str) -> DataFrame:
     return read_events(spark, table_path(root, "late_ticks"))
 
 
+def sized_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Latest usable trades of the feed that carries trade sizes."""
+    return latest_sized_trades(spark.read.parquet(table_path(root, "sized_trades")))
+
+
 def csv_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_line_table(spark, table_path(root, "csv_lines"))
 

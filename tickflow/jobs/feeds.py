@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType
 
 from tickflow.jobs.common import csv_lines, json_lines
 from tickflow.operators import normalize as n
-from tickflow.plans.ingest import MalformedFeedError, ingest_feeds as _ingest, run_strict_ingest
-from tickflow.schema import event_schema
+from tickflow.plans.ingest import (
+    MalformedFeedError, ingest_feeds as _ingest, run_ingest, run_ingest_folders, run_strict_ingest,
+)
+from tickflow.schema import PRICE_TYPE, event_schema
 from tickflow.session import fresh_work_path
 from tickflow.sources import feeds as src
 from tickflow.sources.tables import read_events
@@ -45,8 +48,6 @@ def feed_line_counts(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Bad lines with origin, raw text and reason, written next to the staged events."""
     out = fresh_work_path(spark, "ingest")
-    from tickflow.plans.ingest import run_ingest
-
     run_ingest(spark, csv_lines(spark, root), json_lines(spark, root), f"{out}/staged", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
@@ -54,12 +55,22 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Staged events of both feeds, written by class and read back."""
     out = fresh_work_path(spark, "ingest")
-    from tickflow.plans.ingest import run_ingest
-
     run_ingest(spark, csv_lines(spark, root), json_lines(spark, root), f"{out}/staged")
     return read_events(spark, f"{out}/staged")
 
 
+def ingest_text_folders(spark: SparkSession, root: str, price_type: DecimalType = PRICE_TYPE) -> DataFrame:
+    """Staged events of the text files below ``data/csv`` and ``data/json`` of ``root``.
+
+    Files lie two levels deep, in a folder for each delivery.  The events are
+    written by class and read back.
+    """
+    staged = f"{fresh_work_path(spark, 'ingest')}/staged"
+    data = f"{root.rstrip('/')}/data"
+    run_ingest_folders(spark, f"{data}/csv/*/*", f"{data}/json/*/*", staged, price_type=price_type)
+    return read_events(spark, staged, price_type)
+
+
 def strict_ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Strict ingest: the staged events, or no rows when any line is malformed."""
     out = fresh_work_path(spark, "strict-ingest")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.jobs.common import eod, eod_classes, tick_events
+from tickflow.jobs.common import eod, eod_classes, sized_trades, tick_events
 from tickflow.operators.corrections import latest_quotes, latest_trades
 from tickflow.operators import market as m
 from tickflow.operators import timeline as tl
+from tickflow.operators import volume as v
+from tickflow.session import stage_table
 
 
 def daily_trade_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -95,3 +97,24 @@ def trade_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 99th percentile arrival lag per trade date."""
     return m.arrival_lag_quantiles(eod(spark, root))
+
+
+def realized_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility and greatest move of each symbol-day from its five-minute returns."""
+    return m.realized_volatility(latest_trades(tick_events(spark, root)))
+
+
+def trade_volume_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Trades, volume, average price and price range per symbol-day and hour."""
+    return v.trade_volume_profile(sized_trades(spark, root))
+
+
+def volume_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Price bars of about 10,000 traded shares each."""
+    return v.volume_bars(stage_table(sized_trades(spark, root), "eod"))
+
+
+def execution_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Cost and five-minute price impact of trading on each exchange."""
+    trades = stage_table(sized_trades(spark, root), "eod")
+    return v.execution_costs(trades, latest_quotes(tick_events(spark, root)))

@@ -5,7 +5,7 @@ different route (plain windows over whole series, ASOF joins), over views
 named after the stored tables.  ``{{latest}}`` stands for the shared common
 table expressions of ``_latest.sql`` over the staged events, and
 ``{{latest_merged}}`` for the same over the staged events plus the late
-batch.  Jobs that store a result and read it back share the SQL of the
+batch, ``{{sized}}`` for the latest usable trades of the feed with sizes.  Jobs that store a result and read it back share the SQL of the
 result they store (see ``SAME_RESULT``).
 """
 
@@ -36,6 +36,7 @@ def reference_sql(name: str) -> str:
     """The reference SQL of a job, with shared expressions filled in."""
     text = _read(SAME_RESULT.get(name, name))
     shared = _read("_latest")
+    text = text.replace("{{sized}}", _read("_sized"))
     text = text.replace("{{latest_merged}}", shared.replace("{{events}}", _STAGED_AND_LATE))
     return text.replace("{{latest}}", shared.replace("{{events}}", _STAGED))
 

@@ -45,6 +45,18 @@ def latest_quotes(events: DataFrame) -> DataFrame:
     return out.select(*QUOTE_COLUMNS)
 
 
+def latest_sized_trades(trades: DataFrame) -> DataFrame:
+    """Latest version of each trade of a feed with sizes, without unusable ones.
+
+    Versions tied on arrival and price go to the greatest size.  Trades with
+    no symbol, time, price or size, or with a size below 0, are left out
+    after the selection, so a correction can withdraw a trade.
+    """
+    kept = _latest(trades, EVENT_KEY, ["arrival_tm", "trade_pr", "trade_size"], [])
+    known = F.col("symbol").isNotNull() & F.col("event_tm").isNotNull() & F.col("trade_pr").isNotNull()
+    return kept.where(known & (F.col("trade_size") >= 0))
+
+
 def latest_events(events: DataFrame, ties: str = "one") -> DataFrame:
     """Latest version of every trade and quote in one pass; bad rows are dropped.
 
@@ -91,11 +103,6 @@ def split_classes(eod: DataFrame) -> tuple[DataFrame, DataFrame]:
     return project_trades(eod), project_quotes(eod)
 
 
-def union_trades_quotes(quotes: DataFrame, trades: DataFrame) -> DataFrame:
-    """One timeline of quotes and trades; columns missing on one side are null."""
-    return quotes.unionByName(trades, allowMissingColumns=True)
-
-
 def max_arrival_per_key(events: DataFrame) -> DataFrame:
     """Greatest non-null arrival time per class and event key."""
     rows = events.where(F.col("rec_type").isin(TRADE, QUOTE))

@@ -1,7 +1,7 @@
 """Market-quality reports on latest trades and quotes.
 
 All reports are grouped aggregations (with map-side partial aggregation) or
-as-of lookups built on the bucketed running scans of ``timeline``; none
+as-of lookups built on the running scans of ``timeline``; none
 collects a group into one task.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType
 from tickflow.functions.numeric import exact_mean
 from tickflow.functions.time import MICROS_PER_MINUTE, micros, truncate_micros
 from tickflow.operators.joins import join_null_safe
-from tickflow.operators.timeline import BUCKET_US, instant_frames, prefix_by_time, trade_instants
+from tickflow.operators.timeline import TASK_ROWS, instant_frames, prefix_by_time, trade_instants
 from tickflow.schema import PRICE_TYPE, SERIES, avg_type, movement_type, spread_type
 
 _ORDER_FIELDS = ("event_tm", "event_seq_nb", "exchange", "trade_pr")
@@ -52,6 +52,33 @@ def minute_trade_bars(trades: DataFrame) -> DataFrame:
     )
 
 
+def realized_volatility(trades: DataFrame, step_us: int = 5 * MICROS_PER_MINUTE) -> DataFrame:
+    """How strongly each symbol-day's price moved from one clock mark to the next.
+
+    Marks are the whole steps of the clock from the first at or after the
+    series' first trade to the first at or after its last; a mark's price is
+    that of the latest trade up to it.  ``realized_vol`` is the root of the
+    sum of squared log returns between marks, ``max_move`` the greatest of
+    them.  A step without trades has a return of 0 and changes neither, so
+    only steps with trades are kept; they are still counted in ``returns``.
+    Trades without a date, symbol, time or positive price are left out.
+    """
+    known = F.col("trade_dt").isNotNull() & F.col("symbol").isNotNull() & F.col("event_tm").isNotNull()
+    mark = F.ceil(micros(F.col("event_tm")) / F.lit(step_us)).cast("long").alias("mark")
+    steps = trades.where(known & (F.col("trade_pr") > 0)).groupBy(*SERIES, mark).agg(
+        F.max(F.struct("event_tm", "event_seq_nb", "exchange", "trade_pr")).alias("__last")
+    )
+    price = F.col("__last.trade_pr").cast("double")
+    # One row for each step that has trades, whatever their number.
+    earlier = F.lag(price).over(Window.partitionBy(*SERIES).orderBy("mark"))
+    moves = steps.select(*SERIES, "mark", F.log(price / earlier).alias("move"))
+    return moves.groupBy(*SERIES).agg(
+        (F.max("mark") - F.min("mark")).alias("returns"),
+        F.sqrt(F.coalesce(F.sum(F.col("move") * F.col("move")), F.lit(0.0))).alias("realized_vol"),
+        F.coalesce(F.max(F.abs("move")), F.lit(0.0)).alias("max_move"),
+    )
+
+
 def quote_spread_daily(quotes: DataFrame, price_type: DecimalType = PRICE_TYPE) -> DataFrame:
     """Per symbol-day: quotes, exact mean / min / max spread, locked, crossed, mean sizes."""
     spread = (F.col("ask_pr") - F.col("bid_pr")).cast(spread_type(price_type))
@@ -90,7 +117,7 @@ def exchange_trade_share(trades: DataFrame) -> DataFrame:
     return per.select(*SERIES, "exchange", "trades", (F.col("trades") / total).cast("double").alias("share"))
 
 
-def bbo_at_instants(quotes: DataFrame, query_instants: DataFrame | None = None, bucket_us: int = BUCKET_US) -> DataFrame:
+def bbo_at_instants(quotes: DataFrame, query_instants: DataFrame | None = None, task_rows: int = TASK_ROWS) -> DataFrame:
     """Best bid and offer across exchanges in force at each queried instant.
 
     Each exchange's standing quote at time t is its latest quote of the
@@ -111,7 +138,7 @@ def bbo_at_instants(quotes: DataFrame, query_instants: DataFrame | None = None,
     pairs = join_null_safe(asked, q.select(*venue_series).distinct(), SERIES, "inner").select(
         *venue_series, "event_tm", F.lit(None).cast(quoted.schema["__quote"].dataType).alias("__quote"), F.lit(True).alias("__q")
     )
-    run = prefix_by_time(quoted.unionByName(pairs), venue_series, "event_tm", {"__standing": ("__quote", "max")}, bucket_us)
+    run = prefix_by_time(quoted.unionByName(pairs), venue_series, "event_tm", {"__standing": ("__quote", "max")}, task_rows)
     at = run.where(F.col("__q")).groupBy(*SERIES, "event_tm").agg(
         F.max("__standing.bid_pr").alias("best_bid"),
         F.min("__standing.ask_pr").alias("best_ask"),
@@ -129,12 +156,12 @@ def bbo_at_instants(quotes: DataFrame, query_instants: DataFrame | None = None,
     )
 
 
-def best_bid_offer(quotes: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
+def best_bid_offer(quotes: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Best bid and offer across exchanges in force at each quote.
 
     A quote without a time stands on its own row only.
     """
-    best = bbo_at_instants(quotes, None, bucket_us)
+    best = bbo_at_instants(quotes, None, task_rows)
     out = join_null_safe(quotes, best, [*SERIES, "event_tm"], "left")
     timed = F.col("event_tm").isNotNull()
 
@@ -151,7 +178,7 @@ def best_bid_offer(quotes: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
 
 
 def trades_outside_bbo(
-    trades: DataFrame, quotes: DataFrame, bucket_us: int = BUCKET_US
+    trades: DataFrame, quotes: DataFrame, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Trades priced above the best offer or below the best bid in force at their time.
 
@@ -159,7 +186,7 @@ def trades_outside_bbo(
     instant, over all exchanges.  ``side`` is 'above_ask' or 'below_bid';
     ``distance`` is how far outside the quote the price lies.
     """
-    best = bbo_at_instants(quotes, trades, bucket_us).select(*SERIES, "event_tm", "best_bid", "best_ask")
+    best = bbo_at_instants(quotes, trades, task_rows).select(*SERIES, "event_tm", "best_bid", "best_ask")
     joined = join_null_safe(trades, best, [*SERIES, "event_tm"], "inner")
     above = F.col("trade_pr") > F.col("best_ask")
     below = F.col("trade_pr") < F.col("best_bid")
@@ -172,7 +199,7 @@ def trades_outside_bbo(
     )
 
 
-def trade_with_prevailing_quote(trades: DataFrame, quotes: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
+def trade_with_prevailing_quote(trades: DataFrame, quotes: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Each trade with the latest quote of its symbol and exchange at or before it."""
     venue_series = [*SERIES, "exchange"]
     q = quotes.where(F.col("event_tm").isNotNull())
@@ -183,7 +210,7 @@ def trade_with_prevailing_quote(trades: DataFrame, quotes: DataFrame, bucket_us:
     )
     inst = (quote_side.unionByName(trade_side)
             .groupBy(*venue_series, "event_tm").agg(F.max("w").alias("w"), F.max("t").alias("t")))
-    run = prefix_by_time(inst, venue_series, "event_tm", {"prevailing": ("w", "max")}, bucket_us)
+    run = prefix_by_time(inst, venue_series, "event_tm", {"prevailing": ("w", "max")}, task_rows)
     found = run.where(F.col("t")).select(
         *venue_series, "event_tm",
         F.col("prevailing.quote_tm").alias("quote_tm"),

@@ -8,7 +8,7 @@ ranks and the day's close.
 Design for scale
 ----------------
 A plain window partitioned by series puts a whole symbol-day in one task,
-and one very active symbol can hold a large share of all rows.  Two steps
+and one very active symbol can hold a large share of all rows.  Three steps
 keep every task bounded:
 
 1. *Pre-aggregate to instants.*  Rows are first grouped by
@@ -16,34 +16,32 @@ keep every task bounded:
    and the winning trade of the instant.  Everything "as of t" depends on
    the rows at or before t only through these per-instant values, so ties
    at one instant, however many, collapse before any shuffle.
-2. *Split time into buckets.*  Windows are partitioned by
-   ``(series, time bucket)``.  Running values cross bucket edges through a
-   small per-bucket table (one row per series and bucket) whose prefix is
-   added back as a leading carry row.  Sliding frames replicate each
-   instant into the following buckets its frame can reach, so each bucket
-   sees every row its frames need.
-
-Sliding sums use the difference of two running sums (frames ending at the
-current instant and at ``-width - 1``), which Spark evaluates in one pass;
-decimals keep both sums exact.
+2. *Cut long series into ranges of equal row count.*  A histogram over time
+   of the series that exceed ``TASK_ROWS`` says where to cut.  Running values
+   cross the cuts through one carried row for each range.  Series that fit in
+   a task, usually nearly all, stay whole.
+3. *Sweep instead of sliding.*  A moving sum adds each instant at its time and
+   subtracts it just after it leaves the frame, so it is one running sum and
+   no row is copied between ranges.  Decimals keep the sums exact.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tickflow.functions.numeric import exact_mean
-from tickflow.functions.time import MICROS_PER_MINUTE, micros
+from tickflow.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND, micros
 from tickflow.operators.joins import join_null_safe
 from tickflow.schema import PRICE_TYPE, SERIES, avg_type, movement_type
+from tickflow.session import stage_table
 
 WINDOW_US = 30 * MICROS_PER_MINUTE
-# Width of the time buckets that bound one window partition.
-BUCKET_US = 30 * MICROS_PER_MINUTE
+# Rows of a series from which on it is cut into ranges of about this size.
+TASK_ROWS = 1_000_000
+# Cells of the histogram that says where to cut; a cell is never cut.
+CELL_US = MICROS_PER_SECOND
 
 _FIRST_KEY = -(2 ** 62)
 
@@ -56,12 +54,31 @@ def _agg(kind: str, col: Column) -> Column:
     raise ValueError(f"unknown running aggregate {kind!r}")
 
 
+def time_ranges(rows: DataFrame, series: list[str], task_rows: int = TASK_ROWS) -> DataFrame | None:
+    """``rows`` with ``__b``, the number of their time range; None if every series fits in a task.
+
+    ``rows`` is a stored table with the sort key ``__key`` in microseconds.  A
+    range holds at most ``task_rows`` rows and those of one histogram cell.
+    """
+    long = rows.groupBy(*series).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > task_rows).drop("__n")
+    if long.isEmpty():
+        return None
+    rows = rows.withColumn("__cell", F.floor(F.col("__key") / F.lit(CELL_US)))
+    cells = (join_null_safe(rows.where(F.col("__key").isNotNull()), long, series, "left_semi")
+             .groupBy(*series, "__cell").agg(F.count(F.lit(1)).alias("__n")))
+    earlier = Window.partitionBy(*series).orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = cells.select(
+        *series, "__cell", F.floor(F.coalesce(F.sum("__n").over(earlier), F.lit(0)) / F.lit(task_rows)).alias("__b")
+    )
+    return join_null_safe(rows, cuts, [*series, "__cell"], "left").drop("__cell").fillna(0, ["__b"])
+
+
 def prefix_by_time(
     instants: DataFrame,
     series: list[str],
     time_col: str,
     specs: dict[str, tuple[str, str]],
-    bucket_us: int = BUCKET_US,
+    task_rows: int = TASK_ROWS,
     descending: bool = False,
 ) -> DataFrame:
     """Running aggregates over time within each series, ties included.
@@ -72,17 +89,27 @@ def prefix_by_time(
     the aggregate over all rows of the series at or before the row's time
     (at or after it when ``descending``).  Nulls are ignored; a running sum
     over no values is null.  A row with a null time compares with nothing:
-    its outputs are null and it counts for no other row.
+    its outputs are null and it counts for no other row.  The instants are
+    stored once, as they are counted before they are summed.
     """
     us = micros(F.col(time_col))
-    key = -us if descending else us
-    d = instants.select(
-        "*",
-        key.alias("__key"),
-        F.floor(key / F.lit(bucket_us)).cast("long").alias("__b"),
-        F.lit(False).alias("__carry"),
-    )
-    totals = d.where(F.col("__b").isNotNull()).groupBy(*series, "__b").agg(
+    stored = stage_table(instants.withColumn("__key", -us if descending else us), "instants")
+    timed = F.col("__key").isNotNull()
+
+    def running(rows: DataFrame, within: list[str], *more: str) -> DataFrame:
+        upto = (Window.partitionBy(*within).orderBy("__key")
+                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        return rows.select(
+            *instants.columns,
+            *[F.when(timed, _agg(kind, F.when(timed, F.col(src))).over(upto)).alias(name)
+              for name, (src, kind) in specs.items()],
+            *more,
+        )
+
+    d = time_ranges(stored, series, task_rows)
+    if d is None:
+        return running(stored, series)
+    totals = d.where(timed).groupBy(*series, "__b").agg(
         *[_agg(kind, F.col(src)).alias(name) for name, (src, kind) in specs.items()]
     )
     earlier = Window.partitionBy(*series).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
@@ -93,16 +120,8 @@ def prefix_by_time(
         F.lit(_FIRST_KEY).cast("long").alias("__key"),
         F.lit(True).alias("__carry"),
     )
-    both = d.unionByName(carry, allowMissingColumns=True)
-    upto = (Window.partitionBy(*series, "__b").orderBy("__key")
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    timed = F.col("__key").isNotNull()
-    out = both.select(
-        *[c for c in instants.columns],
-        *[F.when(timed, _agg(kind, F.col(src)).over(upto)).alias(name) for name, (src, kind) in specs.items()],
-        "__carry",
-    )
-    return out.where(~F.col("__carry")).drop("__carry")
+    both = d.withColumn("__carry", F.lit(False)).unionByName(carry, allowMissingColumns=True)
+    return running(both, [*series, "__b"], "__carry").where(~F.col("__carry")).drop("__carry")
 
 
 def trade_instants(trades: DataFrame) -> DataFrame:
@@ -122,7 +141,7 @@ def trade_instants(trades: DataFrame) -> DataFrame:
 def instant_frames(
     instants: DataFrame,
     width_us: int = WINDOW_US,
-    bucket_us: int = BUCKET_US,
+    task_rows: int = TASK_ROWS,
     price_type: DecimalType = PRICE_TYPE,
 ) -> DataFrame:
     """Moving average over ``[t - width, t]`` at every trade instant.
@@ -130,39 +149,25 @@ def instant_frames(
     Adds ``frame_sum``, ``frame_n`` (priced trades), ``frame_trades`` and
     ``mov_avg_pr``, the exact mean rounded half up to the average type.
     """
-    reach = max(1, math.ceil(width_us / bucket_us))
-    us = micros(F.col("event_tm"))
-    home = F.floor(us / F.lit(bucket_us)).cast("long")
-    # An instant is copied into a later bucket only when it lies within one
-    # window width of that bucket's start, the only place its frames reach.
-    shifts = F.filter(
-        F.sequence(F.lit(0), F.lit(reach)),
-        lambda k: (k == 0) | (us >= (home + k) * F.lit(bucket_us) - F.lit(width_us)),
+    parts = {"frame_sum": "inst_sum", "frame_n": "inst_n", "frame_trades": "inst_trades"}
+    enter = instants.select("*", *[F.col(src).alias(f"__{name}") for name, src in parts.items()], F.lit(True).alias("__in"))
+    # An instant leaves the frames of all later times than its own plus the width.
+    leave = instants.where(F.col("event_tm").isNotNull()).select(
+        *SERIES,
+        F.timestamp_add("MICROSECOND", F.lit(width_us + 1), F.col("event_tm")).alias("event_tm"),
+        *[(-F.col(src)).cast(instants.schema[src].dataType).alias(f"__{name}") for name, src in parts.items()],
+        F.lit(False).alias("__in"),
     )
-    rep = instants.select(
-        "*",
-        us.alias("__us"),
-        F.explode(F.when(us.isNull(), F.array(F.lit(0))).otherwise(shifts)).alias("__shift"),
-    ).withColumn("__b", home + F.col("__shift"))
-    w = Window.partitionBy(*SERIES, "__b").orderBy("__us")
-    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rangeBetween(Window.unboundedPreceding, -(width_us + 1))
-
+    swept = prefix_by_time(
+        enter.unionByName(leave, allowMissingColumns=True), SERIES, "event_tm",
+        {name: (f"__{name}", "sum") for name in parts}, task_rows,
+    ).where(F.col("__in"))
     # A trade with no time has only its untimed peers in its frame, as in a
-    # SQL range window, so nothing is subtracted for it.
-    timed = F.col("__us").isNotNull()
-
-    def frame(col: str) -> Column:
-        earlier = F.when(timed, F.coalesce(F.sum(col).over(before), F.lit(0))).otherwise(F.lit(0))
-        return F.sum(col).over(upto) - earlier
-
-    framed = rep.select(
-        *instants.columns,
-        "__shift",
-        frame("inst_sum").alias("frame_sum"),
-        frame("inst_n").alias("frame_n"),
-        frame("inst_trades").alias("frame_trades"),
-    ).where(F.col("__shift") == 0).drop("__shift")
+    # SQL range window.
+    timed = F.col("event_tm").isNotNull()
+    framed = swept.select(
+        *instants.columns, *[F.when(timed, F.col(name)).otherwise(F.col(src)).alias(name) for name, src in parts.items()]
+    )
     return framed.withColumn(
         "mov_avg_pr", exact_mean(F.col("frame_sum"), F.col("frame_n"), avg_type(price_type))
     )
@@ -171,7 +176,7 @@ def instant_frames(
 def moving_avg_price(
     trades: DataFrame,
     width_us: int = WINDOW_US,
-    bucket_us: int = BUCKET_US,
+    task_rows: int = TASK_ROWS,
     price_type: DecimalType = PRICE_TYPE,
 ) -> DataFrame:
     """Each trade with the mean trade price of its series over ``[t - width, t]``.
@@ -179,7 +184,7 @@ def moving_avg_price(
     Both frame ends, ties and the trade itself are included; frames never
     reach into another day.  ``frame_trades`` counts the trades in the frame.
     """
-    frames = instant_frames(trade_instants(trades), width_us, bucket_us, price_type)
+    frames = instant_frames(trade_instants(trades), width_us, task_rows, price_type)
     stats = frames.select(*SERIES, "event_tm", "mov_avg_pr", "frame_trades")
     return join_null_safe(trades, stats, [*SERIES, "event_tm"], "left")
 
@@ -248,7 +253,7 @@ def price_movement(rows: DataFrame, price_type: DecimalType = PRICE_TYPE) -> Dat
     )
 
 
-def last_trade_at_instants(frames: DataFrame, query_instants: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
+def last_trade_at_instants(frames: DataFrame, query_instants: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Latest trade at or before each queried instant of a series.
 
     ``frames`` holds trade instants with their winner and moving average;
@@ -272,7 +277,7 @@ def last_trade_at_instants(frames: DataFrame, query_instants: DataFrame, bucket_
         *SERIES, "event_tm", F.lit(None).cast(trade_side.schema["w"].dataType).alias("w"), F.lit(True).alias("q")
     )
     inst = trade_side.unionByName(query_side)
-    run = prefix_by_time(inst, SERIES, "event_tm", {"last": ("w", "max")}, bucket_us)
+    run = prefix_by_time(inst, SERIES, "event_tm", {"last": ("w", "max")}, task_rows)
     return run.where(F.col("q")).select(
         *SERIES,
         "event_tm",
@@ -285,7 +290,7 @@ def asof_last_trade(
     quotes: DataFrame,
     trades: DataFrame,
     width_us: int = WINDOW_US,
-    bucket_us: int = BUCKET_US,
+    task_rows: int = TASK_ROWS,
     price_type: DecimalType = PRICE_TYPE,
 ) -> DataFrame:
     """Each quote with the price and moving average of the latest trade at or before it.
@@ -293,24 +298,24 @@ def asof_last_trade(
     Same series, any exchange; a trade at the quote's own instant counts.
     No time limit, nothing carries across days, the quote count is kept.
     """
-    frames = instant_frames(trade_instants(trades), width_us, bucket_us, price_type)
-    at = last_trade_at_instants(frames, quotes.select(*SERIES, "event_tm"), bucket_us)
+    frames = instant_frames(trade_instants(trades), width_us, task_rows, price_type)
+    at = last_trade_at_instants(frames, quotes.select(*SERIES, "event_tm"), task_rows)
     return join_null_safe(quotes, at, [*SERIES, "event_tm"], "left")
 
 
-def running_trade_count(timeline: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
+def running_trade_count(timeline: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Number of the series' trades at or before each row's time, ties included."""
     inst = (timeline.select(*SERIES, "event_tm", F.when(F.col("rec_type") == "T", 1).otherwise(0).alias("c"))
             .groupBy(*SERIES, "event_tm").agg(F.sum("c").cast("long").alias("c")))
-    run = prefix_by_time(inst, SERIES, "event_tm", {"event_partition": ("c", "sum")}, bucket_us)
+    run = prefix_by_time(inst, SERIES, "event_tm", {"event_partition": ("c", "sum")}, task_rows)
     counts = run.select(*SERIES, "event_tm", F.coalesce("event_partition", F.lit(0)).cast("long").alias("event_partition"))
     return join_null_safe(timeline, counts, [*SERIES, "event_tm"], "left")
 
 
-def rank_by_recency(trades: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
+def rank_by_recency(trades: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """``time_rank`` = 1 + number of the series' trades strictly later in time."""
     inst = trades.groupBy(*SERIES, "event_tm").agg(F.count(F.lit(1)).alias("c"))
-    run = prefix_by_time(inst, SERIES, "event_tm", {"later_or_same": ("c", "sum")}, bucket_us, descending=True)
+    run = prefix_by_time(inst, SERIES, "event_tm", {"later_or_same": ("c", "sum")}, task_rows, descending=True)
     ranks = run.select(
         *SERIES, "event_tm",
         (F.coalesce(F.col("later_or_same") - F.col("c"), F.lit(0)) + 1).cast("int").alias("time_rank"),
@@ -322,7 +327,7 @@ def fill_from_group_head(
     timeline: DataFrame,
     trades: DataFrame,
     width_us: int = WINDOW_US,
-    bucket_us: int = BUCKET_US,
+    task_rows: int = TASK_ROWS,
     price_type: DecimalType = PRICE_TYPE,
 ) -> DataFrame:
     """Every timeline row with the latest trade's price and average at or before it.
@@ -330,6 +335,6 @@ def fill_from_group_head(
     Trades at an instant count for every row at that instant, so trade and
     quote rows at one time see the same winning trade.
     """
-    frames = instant_frames(trade_instants(trades), width_us, bucket_us, price_type)
-    at = last_trade_at_instants(frames, timeline.select(*SERIES, "event_tm"), bucket_us)
+    frames = instant_frames(trade_instants(trades), width_us, task_rows, price_type)
+    at = last_trade_at_instants(frames, timeline.select(*SERIES, "event_tm"), task_rows)
     return join_null_safe(timeline, at, [*SERIES, "event_tm"], "left")

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tickflow.operators.normalize import parse_feeds, quarantine_bad_lines
-from tickflow.schema import EVENT_COLUMNS
+from tickflow.schema import EVENT_COLUMNS, PRICE_TYPE
 from tickflow.session import stage_table
+from tickflow.sources.feeds import read_feed_files, read_feed_lines
 from tickflow.sources.tables import write_by_record_class
 
 
@@ -39,14 +41,17 @@ def run_ingest(
     json_lines: DataFrame,
     staged_root: str,
     quarantine_root: str | None = None,
+    price_type: DecimalType = PRICE_TYPE,
 ) -> None:
     """Write the staged table (replaced whole) and, if asked, the quarantine table.
 
+    Prices are rounded half up to ``price_type``.
+
     With a quarantine target both tables come from one parse: the parsed
     rows are kept in executor memory and disk between the two writes (a
     lost block is recomputed from its input lines).
     """
-    parsed = parse_feeds(spark, csv_lines, json_lines)
+    parsed = parse_feeds(spark, csv_lines, json_lines, price_type)
     if quarantine_root is None:
         write_by_record_class(parsed.select(*EVENT_COLUMNS), staged_root)
         return
@@ -58,6 +63,27 @@ def run_ingest(
         parsed.unpersist()
 
 
+def run_ingest_folders(
+    spark: SparkSession,
+    csv_path: str,
+    json_path: str,
+    staged_root: str,
+    quarantine_root: str | None = None,
+    price_type: DecimalType = PRICE_TYPE,
+) -> None:
+    """Load delivered text files into the staged table (replaced whole).
+
+    ``csv_path`` and ``json_path`` name folders or globs.  How lines are spread
+    over files changes nothing.  Lines are numbered only for a quarantine table.
+    """
+    def read(path: str) -> DataFrame:
+        if quarantine_root is not None:
+            return read_feed_files(spark, path)
+        return read_feed_lines(spark, path).withColumn("line_no", F.lit(None).cast("int"))
+
+    run_ingest(spark, read(csv_path), read(json_path), staged_root, quarantine_root, price_type)
+
+
 def run_strict_ingest(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame, staged_root: str) -> None:
     """Ingest that fails, writing nothing, when any line is malformed.
 

@@ -40,7 +40,6 @@ QUOTE_COLUMNS = [
 ]
 
 # End-of-day rows of both classes in one frame (no partition column).
-EOD_COLUMNS = EVENT_COLUMNS[:-1]
 EOD_ORDER = [
     "rec_type", "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
     "arrival_tm", "trade_pr", "bid_pr", "bid_size", "ask_pr", "ask_size",

@@ -8,26 +8,46 @@ origin.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.schema import LINE_SCHEMA
 
 
+def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files at ``path`` (a folder or glob) as ``(file_name, value)``.
+
+    A line feed, a carriage return or the two together end a line; the end of
+    the last line starts no further one.  Large files are split across tasks.
+    """
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+
+
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Text files under ``path`` (a folder or glob) as ``(file_name, line_no, value)``.
+    """Lines as in ``read_feed_lines`` with their ``line_no`` in the file, from 1.
 
-    Each file is read whole and split into numbered lines by one task, so a
-    file is the unit of parallelism; feed files are small batches.  Line
-    numbers start at 1 and a trailing newline does not make an empty line.
+    Each split of a file numbers its own lines where it is read; the lines of
+    the splits before it are added from a count per split.  That count is a
+    second scan of the files, so use this only where line numbers are needed.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"), "value"))
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
-    return lines.select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), F.col("line").alias("value")
+    # Both scans cut the files into the same splits, and a row's running id
+    # counts on from the first row of its split.
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("__start"),
+        "value",
+        F.monotonically_increasing_id().alias("__at"),
+    )
+    splits = lines.groupBy(F.col("file_name").alias("__file"), F.col("__start").alias("__from")).agg(
+        F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__lines")
+    )
+    earlier = Window.partitionBy("__file").orderBy("__from").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "__file", "__from", (F.coalesce(F.sum("__lines").over(earlier), F.lit(0)) - F.col("__first")).alias("__shift")
     )
+    same = (F.col("file_name") == F.col("__file")) & (F.col("__start") == F.col("__from"))
+    number = (F.col("__at") + F.col("__shift") + 1).cast("int")
+    return lines.join(splits, same).select("file_name", number.alias("line_no"), "value")
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:

@@ -44,9 +44,9 @@ def enriched_schema(price_type: T.DecimalType = PRICE_TYPE) -> T.StructType:
 
 # ---------------------------------------------------------------- readers
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
+def read_events(spark: SparkSession, path: str, price_type: T.DecimalType = PRICE_TYPE) -> DataFrame:
     """A table in the 13-column common event schema."""
-    return spark.read.schema(event_schema()).parquet(path).select(*EVENT_COLUMNS)
+    return spark.read.schema(event_schema(price_type)).parquet(path).select(*EVENT_COLUMNS)
 
 
 def scan_record_class(spark: SparkSession, staged_root: str, rec_class: str) -> DataFrame:
