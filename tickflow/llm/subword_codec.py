@@ -26,8 +26,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tickflow.llm.tables import blocks, documents
 
 MARK = "▁"
-#: Words that a worker remembers with their ids.
-CACHE_ENTRIES = 300_000
+#: Bytes of words and ids that a worker remembers; Python's own take comes on top of
+#: them, about four times as much.
+CACHE_BYTES = 4 << 20
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _CHUNKS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -95,7 +96,7 @@ class Model:
 class Codec:
     """Encodes and decodes texts; ``differing`` counts words on which the libraries disagreed."""
 
-    def __init__(self, data: bytes, cache_entries: int = CACHE_ENTRIES):
+    def __init__(self, data: bytes, cache_bytes: int = CACHE_BYTES):
         import sentencepiece
         from tokenizers import normalizers
 
@@ -104,7 +105,7 @@ class Codec:
         self.library = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.charsmap = normalizers.Precompiled(self.model.charsmap) if self.model.charsmap else None
         self.by_word = not any(MARK in text.lstrip(MARK) for text, _, kind in self.model.pieces if kind == _NORMAL)
-        self.cache_entries, self.cache, self.differing = cache_entries, {}, 0
+        self.room, self.cache, self.differing = cache_bytes, {}, 0
         self.table = [self._bytes(text, kind) for text, _, kind in self.model.pieces]
 
     @staticmethod
@@ -131,10 +132,13 @@ class Codec:
         new = list({word for words in split for word in words if word not in self.cache})
         found = {}
         for word, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            found[word] = np.array(self._checked(word, encoding.ids), np.int32)
+            found[word] = np.array(self._checked(word, encoding.ids), np.int32).tobytes()
         look = self.cache.get
-        out = [np.concatenate([found[w] if (ids := look(w)) is None else ids for w in words]) if words else np.empty(0, np.int32) for words in split]
-        for word in new[: max(0, self.cache_entries - len(self.cache))]:
+        out = [np.frombuffer(b"".join([found[w] if (ids := look(w)) is None else ids for w in words]), np.int32) for words in split]
+        for word in new:
+            self.room -= len(word) + len(found[word])
+            if self.room < 0:
+                break
             self.cache[word] = found[word]
         return out
 

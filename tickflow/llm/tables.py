@@ -49,7 +49,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             if batch.num_rows:
                 yield batch
             continue
-        lengths = pa.compute.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)
+        lengths = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         start = size = 0
         for row, length in enumerate(lengths):
             if size and size + length > BLOCK_BYTES:
