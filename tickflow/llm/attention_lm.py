@@ -204,7 +204,7 @@ def encode_training(docs: DataFrame, sentencepiece_model: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(shared)
-        for block in blocks(batches):
+        for block in blocks(batches, holds=True):
             ids = [i.astype(np.int32).tobytes() for i in subwords(codec, block.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), block.column("part")], names=["ids", "part"])
 
@@ -301,7 +301,7 @@ def score_texts(docs: DataFrame, training: DataFrame, sentencepiece_model: bytes
         codec = worker_codec(shared_model)
         marked = np.array([text.startswith(MARK) for text, _, _ in codec.model.pieces])
         marked[END] = True
-        for block in blocks(batches):
+        for block in blocks(batches, holds=True):
             hashes, _, _, firsts = word_hashes(block.column("text"))
             hashes = np.insert(hashes, firsts[1:], END_WORD)
             ends = firsts[1:] + np.arange(1, block.num_rows + 1)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from tickflow.llm.tables import blocks, documents
+from tickflow.llm.tables import blocks, documents, held
 
 MARK = "▁"
 #: Bytes of words and ids that a worker remembers; Python's own take comes on top of
@@ -158,16 +158,9 @@ class Codec:
         return text[1:] if self.model.dummy_prefix and text.startswith(" ") else text
 
 
-_worker: dict[int, Codec] = {}
-
-
 def worker_codec(shared: Broadcast) -> Codec:
     """The codec that a Python worker keeps from task to task."""
-    key = hash(shared.value)
-    if key not in _worker:
-        _worker.clear()
-        _worker[key] = Codec(shared.value)
-    return _worker[key]
+    return held(("codec", hash(shared.value)), lambda: Codec(shared.value))
 
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
@@ -183,7 +176,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(shared)
-        for block in blocks(batches):
+        for block in blocks(batches, holds=True):
             texts = [t or "" for t in block.column("text").to_pylist()]
             encoded = codec.encode(texts)
             sizes = np.array([len(e) for e in encoded], np.int64)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
@@ -38,11 +38,25 @@ def held_out(doc_id, modulus: int, remainder: int):
     return F.crc32(key.cast("binary")) % modulus == remainder
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+_held: dict = {}
+
+
+def held(key, build: Callable[[], object]):
+    """What an operator keeps in a Python worker from task to task; only the last thing is kept."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = build()
+    return _held[key]
+
+
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", holds: bool = False) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of rows whose text takes about ``BLOCK_BYTES``.
 
-    A single longer text is a block by itself.
+    A single longer text is a block by itself. Workers outlive a job, so an operator
+    that ``holds`` nothing frees what an earlier one has left there.
     """
+    if not holds:
+        _held.clear()
     for batch in batches:
         sizes = batch.column(column).nbytes
         if sizes <= BLOCK_BYTES:

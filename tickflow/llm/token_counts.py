@@ -21,7 +21,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.tables import blocks, documents, id_and_text
+from tickflow.llm.tables import blocks, documents, held, id_and_text
 
 #: Documents, in expectation, from which frequent pre-tokens are learned. They
 #: only decide what is looked up fast, never a count.
@@ -106,15 +106,9 @@ def merge_ranks(tokenizer_json: str) -> dict[bytes, int] | None:
     return {bytes(map(to_byte.__getitem__, word)): rank for word, rank in vocabulary.items()}
 
 
-_worker: dict[str, TokenCounter] = {}
-
-
 def worker_counter(key: str, shared: Broadcast) -> TokenCounter:
     """The counter that a Python worker keeps from task to task of one job."""
-    if key not in _worker:
-        _worker.clear()
-        _worker[key] = TokenCounter(*shared.value)
-    return _worker[key]
+    return held(("counter", key), lambda: TokenCounter(*shared.value))
 
 
 def frequent_lengths(docs: DataFrame, tokenizer_json: str, sample_docs: int = SAMPLE_DOCS, entries: int = TABLE_ENTRIES) -> dict[str, int]:
@@ -156,7 +150,7 @@ def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = 512) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = worker_counter(key, shared)
-        for block in blocks(batches):
+        for block in blocks(batches, holds=True):
             tokens = pa.array(counter.count(block.column("text").to_pylist()), pa.int64())
             sizes = pa.compute.binary_length(block.column("text")).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), sizes, tokens], names=["doc_id", "n_bytes", "n_tokens"])
