@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickflow.jobs import analytics, events, feeds, storage, streams
+from tickflow.plans import eod as pe
 from tickflow.plans.analytics import enrich_quotes
 from tickflow.operators.corrections import latest_events, split_classes
 from tickflow.schema import EVENT_COLUMNS
@@ -160,3 +161,45 @@ def events_of(spark, root):
     from tickflow.jobs.common import tick_events
 
     return tick_events(spark, root)
+
+
+def test_a_merge_stopped_while_replacing_a_date_is_finished_by_a_repeat(spark, sf_small, tmp_path, monkeypatch):
+    import shutil
+
+    from tickflow.jobs.common import late_ticks, tick_events
+    from tickflow.operators.corrections import merge_latest
+
+    before, late = latest_events(tick_events(spark, sf_small)), late_ticks(spark, sf_small)
+    places = (str(tmp_path / "t"), str(tmp_path / "q"))
+    pe.write_eod(before, *places)
+
+    def stop(rows, trade_root, quote_root):
+        # The old rows of a date are gone and the new ones not yet there.
+        shutil.rmtree(f"{trade_root}/trade_dt=2025-06-10")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(pe, "write_eod", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            pe.run_merge_late(spark, late, *places, str(tmp_path / "staging"))
+    pe.run_merge_late(spark, late, *places, str(tmp_path / "staging"))
+    assert_same_rows(rows(pe.read_eod(spark, *places)), rows(merge_latest(before, latest_events(late))), "resumed merge")
+
+
+def test_a_rerun_replaces_only_its_date_of_stored_output(spark, sf_small, tmp_path):
+    import os
+
+    from tickflow.jobs.common import eod_classes
+    from tickflow.plans.analytics import enrich_quotes
+
+    out = str(tmp_path / "out")
+    st.write_analytical(enrich_quotes(*eod_classes(spark, sf_small)), out)
+
+    def files() -> dict:
+        return {d: sorted(os.listdir(f"{out}/{d}")) for d in os.listdir(out) if d.startswith("date=")}
+
+    stored, earlier = rows(st.read_enriched(spark, out)), files()
+    storage.analytics_rerun_date(spark, sf_small, out)
+    assert_same_rows(rows(st.read_enriched(spark, out)), stored, "rerun")
+    changed = {d for d, names in files().items() if names != earlier[d]}
+    assert changed == {max(d for d in earlier if "HIVE" not in d)}

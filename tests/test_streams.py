@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from tickflow.jobs import feeds, streams
 from tickflow.jobs.common import table_path, tick_events
-from tickflow.jobs import feeds
 from tickflow.operators.corrections import latest_events
 from tickflow.session import fresh_work_path
 from tickflow.sources import tables as st
@@ -42,3 +44,23 @@ def test_upsert_in_small_batches_equals_one_load(spark, sf_small):
                      f"{base}/checkpoint").awaitTermination()
     assert_same_rows(read_current_eod(spark, handler).collect(),
                      latest_events(tick_events(spark, sf_small)).collect(), "batches")
+
+
+def test_three_batches_and_a_new_stream_over_the_same_folders(spark, sf_small, tmp_path):
+    events = tick_events(spark, sf_small)
+    events.repartition(3).write.parquet(str(tmp_path / "first"))
+    events.where("trade_dt >= '2025-06-10'").withColumn("exchange", F.lit("NEW")).coalesce(1).write.parquet(str(tmp_path / "second"))
+    handler = EodUpsert(f"{tmp_path}/t", f"{tmp_path}/q", f"{tmp_path}/staging")
+    # Each stream has a checkpoint of its own, so both count their batches from 0.
+    for name, batches in (("first", 3), ("second", 1)):
+        query = start_eod_upsert(stream_events(spark, str(tmp_path / name), max_files=1), handler, f"{tmp_path}/{name}-checkpoint")
+        query.awaitTermination()
+        assert len(query.recentProgress) >= batches
+    both = spark.read.parquet(str(tmp_path / "first")).unionByName(spark.read.parquet(str(tmp_path / "second")))
+    assert_same_rows(read_current_eod(spark, handler).collect(), latest_events(both).collect(), "two streams")
+
+
+def test_a_stream_job_goes_on_in_its_folder(spark, sf_small, tmp_path):
+    for _ in range(2):
+        rows = streams.stream_latest_events(spark, sf_small, str(tmp_path / "job"))
+        assert_same_rows(rows.collect(), latest_events(tick_events(spark, sf_small)).collect(), "resumed")

@@ -70,10 +70,13 @@ def eod_reload_dates(spark: SparkSession, root: str) -> DataFrame:
     return pe.read_eod(spark, trade_root, quote_root).where(F.col("trade_dt").isin(batch_dates))
 
 
-def analytics_rerun_date(spark: SparkSession, root: str) -> DataFrame:
-    """Re-run the analytics of the latest trade date over stored output; read that date back."""
+def analytics_rerun_date(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Re-run the analytics of the latest trade date and read that date back.
+
+    ``out`` is the folder of stored output, of which only that date is replaced.
+    """
     events = tick_events(spark, root)
-    out = fresh_work_path(spark, "quote-trade-analytical")
+    out = out or fresh_work_path(spark, "quote-trade-analytical")
     last = _greatest_dates(events, 1)
     # Only that date and the trading day before it can change the result.
     earlier = events.where((F.col("rec_type") == "T") & (F.col("trade_dt") < F.lit(last[0]))) if last else events

@@ -2,7 +2,8 @@
 
 The streams use the ``availableNow`` trigger here so a job ends once every
 file present has been processed; a deployment runs the same queries with a
-processing-time trigger.
+processing-time trigger.  ``base`` is the folder of a job's checkpoint and
+tables: given the same one again, a job goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -26,17 +27,17 @@ def _line_streams(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
             stream_line_table(spark, table_path(root, "json_lines")))
 
 
-def stream_ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_feeds(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Staged events produced by streaming both feeds."""
-    base = fresh_work_path(spark, "stream-ingest")
+    base = base or fresh_work_path(spark, "stream-ingest")
     c, j = _line_streams(spark, root)
     start_stream_ingest(spark, c, j, f"{base}/staged", f"{base}/checkpoint").awaitTermination()
     return st.read_events(spark, f"{base}/staged")
 
 
-def stream_quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+def stream_quarantine_bad_lines(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Quarantine table filled while streaming both feeds."""
-    base = fresh_work_path(spark, "stream-quarantine")
+    base = base or fresh_work_path(spark, "stream-quarantine")
     c, j = _line_streams(spark, root)
     start_stream_quarantine(spark, c, j, f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/quarantine")
@@ -49,9 +50,9 @@ def _run_upsert(spark: SparkSession, root: str, base: str, on_dates=None) -> Eod
     return handler
 
 
-def stream_latest_events(spark: SparkSession, root: str) -> DataFrame:
+def stream_latest_events(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """End-of-day tables kept current by streaming upserts, read back."""
-    base = fresh_work_path(spark, "stream-eod")
+    base = base or fresh_work_path(spark, "stream-eod")
     return read_current_eod(spark, _run_upsert(spark, root, base))
 
 
@@ -59,9 +60,9 @@ def _trades_of(spark: SparkSession, base: str, dates: list) -> DataFrame:
     return st.scan_trade_date(spark, f"{base}/latest_trade", TRADE_COLUMNS, dates)
 
 
-def stream_moving_avg(spark: SparkSession, root: str) -> DataFrame:
+def stream_moving_avg(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Moving averages recomputed for the dates each streamed batch touches."""
-    base = fresh_work_path(spark, "stream-mov-avg")
+    base = base or fresh_work_path(spark, "stream-mov-avg")
     out = f"{base}/moving_avg"
 
     def refresh(session: SparkSession, dates: list) -> None:
@@ -72,9 +73,9 @@ def stream_moving_avg(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select(*EVENT_KEY, "trade_pr", "mov_avg_pr", "frame_trades")
 
 
-def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+def stream_minute_bars(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Minute bars recomputed for the dates each streamed batch touches."""
-    base = fresh_work_path(spark, "stream-bars")
+    base = base or fresh_work_path(spark, "stream-bars")
     out = f"{base}/minute_bars"
 
     def refresh(session: SparkSession, dates: list) -> None:
@@ -86,13 +87,13 @@ def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stream_enriched_quotes(spark: SparkSession, root: str) -> DataFrame:
+def stream_enriched_quotes(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Enriched quotes recomputed for the dates each streamed batch can change.
 
     A batch changes its own dates and every date whose prior trading day is
     one of them (including dates whose prior day is a newly traded date).
     """
-    base = fresh_work_path(spark, "stream-enriched")
+    base = base or fresh_work_path(spark, "stream-enriched")
     out = f"{base}/quote-trade-analytical"
     trade_root, quote_root = f"{base}/latest_trade", f"{base}/latest_quote"
 

@@ -15,7 +15,7 @@ from tickflow.operators.corrections import latest_events, merge_latest, split_cl
 from tickflow.operators.joins import join_null_safe
 from tickflow.schema import EOD_ORDER, QUOTE, TRADE
 from tickflow.sources.tables import (
-    read_eod_quotes, read_eod_trades, scan_record_class, write_by_trade_date,
+    path_exists, read_eod_quotes, read_eod_trades, scan_record_class, write_by_trade_date,
 )
 
 
@@ -122,14 +122,16 @@ def run_merge_late(spark: SparkSession, late: DataFrame, trade_root: str, quote_
 
     The merged rows of the touched dates are first written to
     ``staging_root`` (Spark cannot overwrite a folder it is reading), then
-    those dates alone are replaced in the stored tables.
+    those dates alone are replaced in the stored tables.  ``staging_root``
+    belongs to this batch: if a run stops while a date is being replaced, its
+    stored rows may be gone, and a repeat takes the staged ones.
     """
-    late_eod = latest_events(late)
-    # One value per trade date in the batch, so the stored tables can be
-    # read with literal partition filters: only the touched date folders.
-    touched = [r.trade_dt for r in late_eod.select("trade_dt").distinct().collect()]
-    stored = read_eod_dates(spark, trade_root, quote_root, touched)
-    merged = merge_latest(stored, late_eod)
-    merged.write.mode("overwrite").parquet(staging_root)
+    if not path_exists(spark, f"{staging_root}/_SUCCESS"):
+        late_eod = latest_events(late)
+        # One value per trade date in the batch, so the stored tables can be
+        # read with literal partition filters: only the touched date folders.
+        touched = [r.trade_dt for r in late_eod.select("trade_dt").distinct().collect()]
+        stored = read_eod_dates(spark, trade_root, quote_root, touched)
+        merge_latest(stored, late_eod).write.mode("overwrite").parquet(staging_root)
     staged = spark.read.parquet(staging_root).select(*EOD_ORDER)
     write_eod(staged, trade_root, quote_root)

@@ -118,6 +118,14 @@ def write_analytical(enriched: DataFrame, root: str) -> None:
      .partitionBy("date").parquet(root))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its (Hadoop) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
 def partition_values(spark: SparkSession, root: str, column: str) -> list:
     """Values of a date partition column, from the folder names alone.
 
@@ -129,7 +137,7 @@ def partition_values(spark: SparkSession, root: str, column: str) -> list:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    if not path_exists(spark, root):
         return []
     out = []
     for status in fs.listStatus(path):

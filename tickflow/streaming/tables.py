@@ -13,6 +13,7 @@ change and replace only those dates.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +22,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.operators.corrections import latest_events, merge_latest
 from tickflow.plans.eod import read_eod, write_eod
 from tickflow.schema import EOD_ORDER
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its (Hadoop) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+from tickflow.sources.tables import path_exists
 
 
 class EodUpsert:
     """``foreachBatch`` handler that upserts a batch into the end-of-day tables.
 
     ``on_dates`` is called after each batch with the trade dates the batch
-    touched (None stands for a null date).
+    touched (None stands for a null date).  ``checkpoint`` is that of the
+    stream: batches are numbered anew in a new one, so their staged rows are
+    kept apart by its id.
     """
 
     def __init__(
@@ -44,11 +40,19 @@ class EodUpsert:
         quote_root: str,
         staging_root: str,
         on_dates: Callable[[SparkSession, list], None] | None = None,
+        checkpoint: str | None = None,
     ):
         self.trade_root = trade_root
         self.quote_root = quote_root
         self.staging_root = staging_root
         self.on_dates = on_dates
+        self.checkpoint = checkpoint
+
+    def _stream(self, spark: SparkSession) -> str:
+        """The id in the stream's checkpoint, or a fixed name for batches without a stream."""
+        if self.checkpoint is None:
+            return "direct"
+        return json.loads(spark.read.text(f"{self.checkpoint}/metadata").first()[0])["id"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -61,7 +65,7 @@ class EodUpsert:
         # are staged first; the staging folder is unique to the batch. If it is
         # complete, this is a replay, and the stored dates may be half replaced:
         # only the staged rows are whole then.
-        staging = f"{self.staging_root}/batch={batch_id}"
+        staging = f"{self.staging_root}/{self._stream(spark)}/batch={batch_id}"
         if not path_exists(spark, f"{staging}/_SUCCESS"):
             merged = incoming
             if path_exists(spark, self.trade_root) or path_exists(spark, self.quote_root):
@@ -108,6 +112,7 @@ def start_eod_upsert(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Run ``handler`` on every micro-batch of a stream of staged events."""
+    handler.checkpoint = checkpoint
     writer = events.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
