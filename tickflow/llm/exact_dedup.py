@@ -24,6 +24,8 @@ from tickflow.llm.tables import documents
 
 #: Bytes of labels that one trie holds in memory before it spills a subtree.
 TRIE_BYTES = 96 << 20
+#: What a node is taken to need besides its label.
+NODE_BYTES = 200
 
 _OWNED = "text_sha256 string, n_bytes long, text binary, keep_id long, copies long"
 _GROUPS = "text_sha256 string, keep_id long, group_size long"
@@ -37,13 +39,17 @@ def smaller(a: int | None, b: int | None) -> int | None:
 
 
 class Node:
-    """A trie node: edges by first byte, and the group that ends here, if any."""
+    """A trie node: edges by first byte, and the group that ends here, if any.
 
-    __slots__ = ("edges", "group")
+    What lies below a node with a ``file`` has been moved there.
+    """
+
+    __slots__ = ("edges", "group", "file")
 
-    def __init__(self):
+    def __init__(self, file=None):
         self.edges: dict[int, tuple[bytes, Node]] = {}
         self.group: list | None = None
+        self.file = file
 
 
 class RadixTrie:
@@ -57,19 +63,16 @@ class RadixTrie:
         self.limit = limit
         self.root = Node()
         self.size = 0
-        self.spilled: dict[int, object] = {}
+        self.spilled: list = []
 
     def add(self, text: bytes, ident: int | None, copies: int, tag: str) -> None:
-        if text and text[0] in self.spilled:
-            pickle.dump((text[1:], ident, copies, tag), self.spilled[text[0]])
-            return
         node, at = self.root, 0
-        while at < len(text):
+        while at < len(text) and node.file is None:
             edge = node.edges.get(text[at])
             if edge is None:
                 leaf = Node()
                 node.edges[text[at]] = (text[at:], leaf)
-                self.size += len(text) - at + 200
+                self.size += len(text) - at + NODE_BYTES
                 node, at = leaf, len(text)
                 break
             label, child = edge
@@ -80,40 +83,58 @@ class RadixTrie:
             middle = Node()
             middle.edges[label[same]] = (label[same:], child)
             node.edges[text[at]] = (label[:same], middle)
-            self.size += 200
+            self.size += NODE_BYTES
             node, at = middle, at + same
+        if node.file is not None:
+            pickle.dump((text[at:], ident, copies, tag), node.file)
+            return
         if node.group is None:
             node.group = [tag, ident, copies]
         else:
             node.group[1] = smaller(node.group[1], ident)
             node.group[2] += copies
-        if self.size > self.limit and self.root.edges:
-            self._spill()
-
-    def _spill(self) -> None:
-        """Move the largest subtree below the root to a file; its later strings follow it."""
-        sizes = {first: sum(len(part) for part, _ in walk(node, label)) for first, (label, node) in self.root.edges.items()}
-        first = max(sizes, key=sizes.get)
-        label, node = self.root.edges.pop(first)
-        out = self.spilled[first] = tempfile.TemporaryFile()
-        for text, (tag, ident, copies) in walk(node, label):
-            pickle.dump((text[1:], ident, copies, tag), out)
-        self.size = sum(sizes.values()) - sizes[first]
+        while self.size > self.limit and self._spill():
+            pass
+
+    def _spill(self) -> bool:
+        """Move the largest subtree below the first branching to a file; its later strings follow it.
+
+        What all strings begin with stays, however long it is. Without a branching
+        there is nothing to move.
+        """
+        node = self.root
+        while len(held := [e for e in node.edges.values() if e[1].file is None]) == 1:
+            node = held[0][1]
+        if not held:
+            return False
+        size, first = max((held_bytes(label, child), label[0]) for label, child in held)
+        label, child = node.edges[first]
+        file = tempfile.TemporaryFile()
+        for prefix, below in walk(child, label[1:]):
+            if below.group is not None:
+                tag, ident, copies = below.group
+                pickle.dump((prefix, ident, copies, tag), file)
+            if below.file is not None:  # moved before, from further down
+                self.spilled.remove(below.file)
+                for text, *rest in stored(below.file):
+                    pickle.dump((prefix + text, *rest), file)
+        node.edges[first] = (label[:1], Node(file))
+        self.spilled.append(file)
+        self.size += NODE_BYTES + 1 - size
+        return True
 
     def groups(self) -> Iterator[tuple[str, int | None, int]]:
-        for _, (tag, ident, copies) in walk(self.root, b""):
-            yield tag, ident, copies
-        self.root = Node()
-        for file in self.spilled.values():
-            file.seek(0)
-            below = RadixTrie(self.limit)
-            while True:
-                try:
-                    below.add(*pickle.load(file))
-                except EOFError:
-                    break
-            file.close()
-            yield from below.groups()
+        trie, waiting = self, []
+        while True:
+            for _, node in walk(trie.root, b""):
+                if node.group is not None:
+                    yield tuple(node.group)
+            waiting += trie.spilled
+            if not waiting:
+                return
+            trie.root, trie = Node(), RadixTrie(self.limit)
+            for string in stored(waiting.pop()):
+                trie.add(*string)
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -128,16 +149,36 @@ def common_prefix(a: bytes, b: bytes) -> int:
     return low
 
 
-def walk(node: Node, prefix: bytes) -> Iterator[tuple[bytes, list]]:
-    """Every string below a node with its group; an explicit stack allows deep tries."""
+def walk(node: Node, prefix: bytes) -> Iterator[tuple[bytes, Node]]:
+    """Every node from ``node`` down with its string; an explicit stack allows deep tries."""
     stack = [(node, prefix)]
     while stack:
         node, prefix = stack.pop()
-        if node.group is not None:
-            yield prefix, node.group
+        yield prefix, node
         stack.extend((child, prefix + label) for label, child in node.edges.values())
 
 
+def held_bytes(label: bytes, node: Node) -> int:
+    """What an edge and all below it take in memory, as ``RadixTrie`` counts it."""
+    total, stack = 0, [(label, node)]
+    while stack:
+        label, node = stack.pop()
+        total += len(label) + NODE_BYTES
+        stack.extend(node.edges.values())
+    return total
+
+
+def stored(file) -> Iterator[tuple]:
+    """The strings of a spill file, which is closed at its end."""
+    with file:
+        file.seek(0)
+        while True:
+            try:
+                yield pickle.load(file)
+            except EOFError:
+                return
+
+
 def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each distinct text of this task once; later copies only as a count."""
     seen: dict[str, list] = {}
