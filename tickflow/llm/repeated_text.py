@@ -3,10 +3,11 @@
 Each 400-byte window belongs to an anchor: the smallest hash of 32 consecutive
 bytes in it. Equal windows have equal anchors at equal places, so windows are only
 compared below a common anchor. Consecutive windows of one anchor make an item.
-Items that occur twice as a whole are repeated throughout. Different items of one
-anchor are compared in a suffix array, where equal windows are neighbours. Anchors
-with very many different items, such as the edge of a passage that is everywhere,
-are instead dealt out by the hash of each window.
+Items that occur twice as a whole are repeated throughout. Windows that different
+items share hold their anchor and the 184 bytes before or after it, so only items
+that agree on one of these are compared: in a suffix array, where equal windows are
+neighbours. Where very many items agree, such as at the edge of a passage that is
+everywhere, their windows are instead dealt out by hash.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tickflow.session import stage_table
 
 LENGTH = 400
 GRAM = 32
-#: Different items of one anchor that are compared in one suffix array.
+#: Different items that are compared in one suffix array.
 GROUP_ITEMS = 24
 #: Bytes that are hashed at once; a longer text is cut into overlapping pieces.
 PIECE = 1 << 22
@@ -35,7 +36,8 @@ _U = np.uint64
 _BASE = _U(0xD6E8FEB86659FD93)
 _INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
 _BYTES = np.random.default_rng(9).integers(1, 1 << 63, 256, np.uint64)
-_ITEM = "doc_id {kind}, text_key long, low long, high long, anchor long, content long"
+_COLUMNS = ("low", "middle", "high", "anchor", "content", "before", "after")
+_ITEM = ", ".join(["doc_id {kind}, text_key long", *(f"{c} long" for c in _COLUMNS)])
 
 
 @lru_cache(maxsize=2)
@@ -68,7 +70,14 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def items(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-    """``first window, last window, anchor hash, content hash`` of the items of a text."""
+    """For the items of a text, the columns ``_COLUMNS``.
+
+    ``low`` and ``high`` are an item's first and last window. The window at ``middle``
+    has its anchor in the middle. Windows up to there contain the anchor with the
+    bytes ``before`` it, later ones with the bytes ``after`` it; these are hashes, or
+    0 if no window of the item reaches so far.
+    """
+    reach = (LENGTH - GRAM + 1) // 2
     for cut in range(0, len(text) - LENGTH + 1, PIECE):
         data = np.frombuffer(text[cut : cut + PIECE + LENGTH - 1], np.uint8)
         sums = rolling(data)
@@ -81,7 +90,12 @@ def items(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
         high = np.concatenate((low[1:], [len(least)])) - 1
         anchor = (least[low] & place).astype(np.int64)
         content = mix(substring_hashes(sums, low, high + LENGTH) + ((anchor - low) << 20 | (high - low)).astype(np.uint64))
-        yield low + cut, high + cut, grams[anchor].view(np.int64), content.view(np.int64)
+        has_before, has_after = anchor - reach >= low, high + LENGTH >= anchor + GRAM + reach
+        before = substring_hashes(sums, np.where(has_before, anchor - reach, anchor), anchor + GRAM)
+        after = substring_hashes(sums, anchor, np.where(has_after, anchor + GRAM + reach, anchor + GRAM))
+        middle = np.clip(anchor - reach, low, high)
+        hashes = (grams[anchor], content, np.where(has_before, before, _U(0)), np.where(has_after, mix(after), _U(0)))
+        yield low + cut, middle + cut, high + cut, *(h.view(np.int64) for h in hashes)
 
 
 def _itemise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +107,7 @@ def _itemise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts.append(part)
         if rows:
             keys = [block.column(c).take(pa.array(np.concatenate(rows))) for c in ("doc_id", "text_key")]
-            yield pa.RecordBatch.from_arrays([*keys, *(pa.array(np.concatenate(c)) for c in zip(*parts))], names=["doc_id", "text_key", "low", "high", "anchor", "content"])
+            yield pa.RecordBatch.from_arrays([*keys, *(pa.array(np.concatenate(c)) for c in zip(*parts))], names=["doc_id", "text_key", *_COLUMNS])
 
 
 def repeated_windows(texts: list[bytes]) -> list[list[int]]:
@@ -113,7 +127,7 @@ def repeated_windows(texts: list[bytes]) -> list[list[int]]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of items that come grouped by anchor."""
+    """Repeated windows of items that come in groups."""
     for batch in batches:
         rows = []
         for texts in batch.column("items").to_pylist():
@@ -168,20 +182,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = id_and_text(docs).select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     found = stage_table(texts.mapInArrow(_itemise, _ITEM.format(kind=kind)), "repeats")
-    contents = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_key", "low", "high")).alias("item"))
-    anchors = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("different"), F.min("n").alias("least"), F.max("n").alias("most")).where("different > 1 or most > 1")
-    contents = stage_table(contents.join(anchors, "anchor"), "repeats")
-
+    contents = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_key", "low", "middle", "high", "before", "after")).alias("item"))
+    contents = stage_table(contents, "repeats")
     whole = found.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select("doc_id", "text_key", "low", "high")
 
-    # Where items of an anchor differ and one of them is unique, their bytes decide.
-    open_items = contents.where("different > 1 and least = 1").select("anchor", "different", "n", "item.*")
+    # Halves of different items decide by their bytes, where one of the items is unique.
+    halves = contents.select("n", "item.*").selectExpr("n", "doc_id AS item_id", "text_key AS item_key", "stack(2, before, low, middle, after, middle, high) AS (half, low, high)").where("half <> 0")
+    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("different"), F.min("n").alias("least")).where("different > 1 and least = 1").drop("least")
     same = texts["doc_id"].eqNullSafe(F.col("item_id")) & (texts["text_key"] == F.col("item_key"))
-    open_items = open_items.withColumnsRenamed({"doc_id": "item_id", "text_key": "item_key"}).join(texts, same)
     cut = F.substring("text", F.col("low").cast("int") + 1, (F.col("high") - F.col("low")).cast("int") + LENGTH)
-    open_items = open_items.select("anchor", "different", "n", "doc_id", "text_key", "low", cut.alias("bytes"))
+    open_items = halves.join(shared, "half").join(texts, same).select("half", "different", "n", "doc_id", "text_key", "low", cut.alias("bytes"))
     open_items = stage_table(open_items, "repeats")
-    grouped = open_items.where(F.col("different") <= GROUP_ITEMS).groupBy("anchor").agg(F.collect_set(F.struct("doc_id", "text_key", "low", "n", "bytes")).alias("items"))
+    grouped = open_items.where(F.col("different") <= GROUP_ITEMS).groupBy("half").agg(F.collect_set(F.struct("doc_id", "text_key", "low", "n", "bytes")).alias("items"))
     compared = grouped.select("items").mapInArrow(_compare, f"doc_id {kind}, text_key long, start long")
     many = open_items.where(F.col("different") > GROUP_ITEMS).select("doc_id", "text_key", "n", "low", "bytes")
     hashed = many.mapInArrow(_hash_windows, f"doc_id {kind}, text_key long, n long, start long, window long")
