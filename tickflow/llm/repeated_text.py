@@ -3,15 +3,17 @@
 Each 400-byte window belongs to an anchor: the smallest hash of 32 consecutive
 bytes in it. Equal windows have equal anchors at equal places, so windows are only
 compared below a common anchor. Consecutive windows of one anchor make an item.
-Items that occur twice as a whole are repeated throughout. Windows that different
-items share hold their anchor and the 184 bytes before or after it, so only items
-that agree on one of these are compared: in a suffix array, where equal windows are
-neighbours. Where very many items agree, such as at the edge of a passage that is
-everywhere, their windows are instead dealt out by hash.
+Items that occur twice as a whole are repeated throughout. The windows of all other
+items are split into runs by the place of their anchor. The windows of a run have a
+core of 308 bytes in common, so only runs with equal cores can share windows: these
+are compared in a suffix array, where equal windows are neighbours. Where very many
+runs have the same core, such as at the edge of a passage that is everywhere, their
+windows are instead dealt out by hash.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,8 +29,8 @@ from tickflow.session import stage_table
 
 LENGTH = 400
 GRAM = 32
-#: Different items that are compared in one suffix array.
-GROUP_ITEMS = 24
+#: Runs with the same core that are compared in one suffix array.
+GROUP_ITEMS = 64
 #: Bytes that are hashed at once; a longer text is cut into overlapping pieces.
 PIECE = 1 << 22
 
@@ -36,8 +38,14 @@ _U = np.uint64
 _BASE = _U(0xD6E8FEB86659FD93)
 _INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
 _BYTES = np.random.default_rng(9).integers(1, 1 << 63, 256, np.uint64)
-_COLUMNS = ("low", "middle", "high", "anchor", "content", "before", "after")
-_ITEM = ", ".join(["doc_id {kind}, text_key long", *(f"{c} long" for c in _COLUMNS)])
+#: Runs that the windows of an item are compared in, by how far their anchor is from their start.
+RUNS = 4
+#: Windows in a run, and the bytes that all of them have in common.
+_STEP = -(-(LENGTH - GRAM + 1) // RUNS)
+_CORE = LENGTH - _STEP + 1
+_CORES = [f"core_{run}" for run in range(RUNS)]
+_COLUMNS = ["low", "high", "at", "anchor", "content", *_CORES]
+_ITEM = ", ".join(["doc_id {kind}, text_key long, low long, high long, at long, anchor long, content long", *(f"{c} int" for c in _CORES)])
 
 
 @lru_cache(maxsize=2)
@@ -72,12 +80,10 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def items(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
     """For the items of a text, the columns ``_COLUMNS``.
 
-    ``low`` and ``high`` are an item's first and last window. The window at ``middle``
-    has its anchor in the middle. Windows up to there contain the anchor with the
-    bytes ``before`` it, later ones with the bytes ``after`` it; these are hashes, or
-    0 if no window of the item reaches so far.
+    ``low`` and ``high`` are an item's first and last window, ``at`` is its anchor. A
+    core is a hash of the bytes that all windows of a run have in common, 0 if the item
+    has no window in that run.
     """
-    reach = (LENGTH - GRAM + 1) // 2
     for cut in range(0, len(text) - LENGTH + 1, PIECE):
         data = np.frombuffer(text[cut : cut + PIECE + LENGTH - 1], np.uint8)
         sums = rolling(data)
@@ -90,12 +96,13 @@ def items(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
         high = np.concatenate((low[1:], [len(least)])) - 1
         anchor = (least[low] & place).astype(np.int64)
         content = mix(substring_hashes(sums, low, high + LENGTH) + ((anchor - low) << 20 | (high - low)).astype(np.uint64))
-        has_before, has_after = anchor - reach >= low, high + LENGTH >= anchor + GRAM + reach
-        before = substring_hashes(sums, np.where(has_before, anchor - reach, anchor), anchor + GRAM)
-        after = substring_hashes(sums, anchor, np.where(has_after, anchor + GRAM + reach, anchor + GRAM))
-        middle = np.clip(anchor - reach, low, high)
-        hashes = (grams[anchor], content, np.where(has_before, before, _U(0)), np.where(has_after, mix(after), _U(0)))
-        yield low + cut, middle + cut, high + cut, *(h.view(np.int64) for h in hashes)
+        cores = []
+        for nearest in range(0, RUNS * _STEP, _STEP):
+            first, last = anchor - nearest - _STEP + 1, anchor - nearest
+            there = (first <= high) & (last >= low)
+            core = substring_hashes(sums, np.where(there, last, 0), np.where(there, first + LENGTH, 0))
+            cores.append(np.where(there, core, _U(0)).astype(np.uint32).view(np.int32))
+        yield low + cut, high + cut, anchor + cut, grams[anchor].view(np.int64), content.view(np.int64), *cores
 
 
 def _itemise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,30 +117,48 @@ def _itemise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*keys, *(pa.array(np.concatenate(c)) for c in zip(*parts))], names=["doc_id", "text_key", *_COLUMNS])
 
 
-def repeated_windows(texts: list[bytes]) -> list[list[int]]:
-    """For each text, the starts of its windows that occur again in any of the texts."""
+def repeated_windows(texts: list[bytes], length: int) -> list[list[int]]:
+    """For each text, the starts of its windows of ``length`` bytes that occur again in any of the texts."""
+    times = Counter(texts)
+    distinct = list(times)
+    found = dict(zip(distinct, _shared_windows(distinct, length))) if len(distinct) > 1 else {}
+    return [sorted(found[t]) if times[t] == 1 else list(range(len(t) - length + 1)) for t in texts]
+
+
+def _shared_windows(texts: list[bytes], length: int) -> list[set[int]]:
+    """The same for texts that all differ, from equal neighbours among their sorted suffixes."""
     joined = b"\0".join(t.replace(b"\0", b"\xff") for t in texts)  # 0xFF is in no UTF-8 text
     owner, offset = [], []
     for k, text in enumerate(texts):
         owner += [k] * (len(text) + 1)
         offset += range(len(text), -1, -1)
-    order = [s for s in suffix_array(joined) if offset[s] >= LENGTH]
+    order = [s for s in suffix_array(joined) if offset[s] >= length]
     found: list[set[int]] = [set() for _ in texts]
     for a, b in zip(order, order[1:]):
-        if joined[a : a + LENGTH] == joined[b : b + LENGTH]:
+        if joined[a : a + length] == joined[b : b + length]:
             for s in (a, b):
                 found[owner[s]].add(len(texts[owner[s]]) - offset[s])
-    return [sorted(f) for f in found]
+    return found
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of items that come in groups."""
+    """Repeated windows of runs that come in groups with the same core.
+
+    Every window of a run holds the whole core, so it stands as one byte, 0xFE, which
+    is in no UTF-8 text either. Should hashes have put different cores into a group,
+    they are compared apart.
+    """
     for batch in batches:
         rows = []
-        for texts in batch.column("items").to_pylist():
-            for text, windows in zip(texts, repeated_windows([t["bytes"] for t in texts])):
-                if text["n"] == 1:
-                    rows += [(text["doc_id"], text["text_key"], text["low"] + w) for w in windows]
+        for group in batch.column("items").to_pylist():
+            by_core: dict[bytes, list[dict]] = {}
+            for item in group:
+                by_core.setdefault(item["bytes"][item["skip"] : item["skip"] + _CORE], []).append(item)
+            for same in by_core.values():
+                short = [i["bytes"][: i["skip"]] + b"\xfe" + i["bytes"][i["skip"] + _CORE :] for i in same]
+                for item, starts in zip(same, repeated_windows(short, _STEP)):
+                    if item["n"] == 1:
+                        rows += [(item["doc_id"], item["text_key"], item["low"] + w) for w in starts]
         if rows:
             ids, keys, starts = zip(*rows)
             kind = batch.column("items").type.value_type.field("doc_id").type
@@ -182,18 +207,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = id_and_text(docs).select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     found = stage_table(texts.mapInArrow(_itemise, _ITEM.format(kind=kind)), "repeats")
-    contents = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_key", "low", "middle", "high", "before", "after")).alias("item"))
+    contents = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_key", "low", "high", "at", *_CORES)).alias("item"))
     contents = stage_table(contents, "repeats")
     whole = found.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select("doc_id", "text_key", "low", "high")
 
-    # Halves of different items decide by their bytes, where one of the items is unique.
-    halves = contents.select("n", "item.*").selectExpr("n", "doc_id AS item_id", "text_key AS item_key", "stack(2, before, low, middle, after, middle, high) AS (half, low, high)").where("half <> 0")
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("different"), F.min("n").alias("least")).where("different > 1 and least = 1").drop("least")
+    # Runs of different items decide by their bytes, where one of the items is unique.
+    runs = contents.select("anchor", "n", "item.*", F.posexplode(F.array(*[f"item.{c}" for c in _CORES])).alias("run", "core")).where("core <> 0")
+    first, last = (F.col("at") - (F.col("run") + k) * _STEP for k in (1, 0))
+    runs = runs.select("anchor", "run", "core", "n", F.col("doc_id").alias("item_id"), F.col("text_key").alias("item_key"), last.alias("core_at"), F.greatest("low", first + 1).alias("low"), F.least("high", last).alias("high"))
+    run = ["anchor", "run", "core"]
+    shared = runs.groupBy(run).agg(F.count(F.lit(1)).alias("different"), F.min("n").alias("least")).where("different > 1 and least = 1").drop("least")
     same = texts["doc_id"].eqNullSafe(F.col("item_id")) & (texts["text_key"] == F.col("item_key"))
     cut = F.substring("text", F.col("low").cast("int") + 1, (F.col("high") - F.col("low")).cast("int") + LENGTH)
-    open_items = halves.join(shared, "half").join(texts, same).select("half", "different", "n", "doc_id", "text_key", "low", cut.alias("bytes"))
+    open_items = runs.join(shared, run).join(texts, same).select(*run, "different", "n", "doc_id", "text_key", "low", (F.col("core_at") - F.col("low")).cast("int").alias("skip"), cut.alias("bytes"))
     open_items = stage_table(open_items, "repeats")
-    grouped = open_items.where(F.col("different") <= GROUP_ITEMS).groupBy("half").agg(F.collect_set(F.struct("doc_id", "text_key", "low", "n", "bytes")).alias("items"))
+    grouped = open_items.where(F.col("different") <= GROUP_ITEMS).groupBy(run).agg(F.collect_set(F.struct("doc_id", "text_key", "low", "n", "skip", "bytes")).alias("items"))
     compared = grouped.select("items").mapInArrow(_compare, f"doc_id {kind}, text_key long, start long")
     many = open_items.where(F.col("different") > GROUP_ITEMS).select("doc_id", "text_key", "n", "low", "bytes")
     hashed = many.mapInArrow(_hash_windows, f"doc_id {kind}, text_key long, n long, start long, window long")

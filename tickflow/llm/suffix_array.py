@@ -10,8 +10,6 @@ suffixes that continue with it, so groups are ordered without sorting again.
 
 from __future__ import annotations
 
-from collections import Counter
-
 
 def suffix_array(text: bytes) -> list[int]:
     """Start positions of all suffixes in lexicographic order."""
@@ -29,27 +27,37 @@ def suffix_array(text: bytes) -> list[int]:
     end = n
     while end:
         start = group[order[end - 1]]
-        pointed: Counter[int] = Counter()
-        for suffix in sorted(order[start:end]):
+        pointed: dict[int, int] = {}
+        most = 1
+        members = order[start:end]
+        if end - start > 1:
+            members.sort()
+        for suffix in members:
             lower = suffix - 1
             while lower >= 0 and group[lower] >= start:
                 lower = before[lower]
             before[suffix] = lower
             if lower >= 0:
-                pointed[lower] += 1
-        moves: dict[tuple[int, int], list[int]] = {}
-        for suffix, count in pointed.items():
-            moves.setdefault((-count, group[suffix]), []).append(suffix)
-        for (_, old), members in sorted(moves.items()):
-            for suffix in members:
+                if lower in pointed:
+                    most = max(most, pointed[lower] + 1)
+                    pointed[lower] += 1
+                else:
+                    pointed[lower] = 1
+        for count in range(most, 0, -1):
+            # Behind the rest of its group goes each suffix, into a new group for each old one.
+            moved: dict[int, int] = {}
+            for suffix in pointed if most == 1 else [s for s, c in pointed.items() if c == count]:
+                old = group[suffix]
                 size[old] -= 1
                 last, at = old + size[old], place[suffix]
                 other = order[last]
                 order[at], order[last], place[other], place[suffix] = other, suffix, at, last
-            new = old + size[old]
-            size[new] = len(members)
-            for suffix in members:
-                group[suffix] = new
+                moved[old] = moved.get(old, 0) + 1
+            for old, many in moved.items():
+                new = old + size[old]
+                size[new] = many
+                for suffix in order[new : new + many]:
+                    group[suffix] = new
         end = start
 
     result, placed = [-1] * n, [False] * n
@@ -57,8 +65,9 @@ def suffix_array(text: bytes) -> list[int]:
     for at in range(-1, n):
         suffix = (n if at < 0 else result[at]) - 1  # the empty suffix comes first
         while suffix >= 0 and not placed[suffix]:
-            result[next_free[group[suffix]]] = suffix
-            next_free[group[suffix]] += 1
+            home = group[suffix]
+            result[next_free[home]] = suffix
+            next_free[home] += 1
             placed[suffix] = True
             suffix = before[suffix]
     return result
