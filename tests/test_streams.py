@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickflow.jobs import feeds, streams
@@ -64,3 +65,22 @@ def test_a_stream_job_goes_on_in_its_folder(spark, sf_small, tmp_path):
     for _ in range(2):
         rows = streams.stream_latest_events(spark, sf_small, str(tmp_path / "job"))
         assert_same_rows(rows.collect(), latest_events(tick_events(spark, sf_small)).collect(), "resumed")
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf_small, tmp_path_factory):
+    """The tables, each a folder of several files instead of one file."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name in ("tick_events", "csv_lines", "json_lines"):
+        spark.read.parquet(table_path(sf_small, name)).repartition(3).write.parquet(table_path(root, name))
+    return root
+
+
+@pytest.mark.parametrize("job", [
+    streams.stream_enriched_quotes,
+    streams.stream_ingest_feeds,
+])
+def test_streams_read_tables_of_several_files(spark, sf_small, folder_tables, job):
+    expected = job(spark, sf_small).collect()
+    assert expected
+    assert_same_rows(job(spark, folder_tables).collect(), expected, job.__name__)

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.schema import LINE_SCHEMA, event_schema
+from tickflow.sources.tables import is_folder
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Parquet files landing under ``path`` as a stream.
 
-    ``path`` may name a folder, or one ``*.parquet`` table inside a folder
-    (the folder is watched for files of that name).
+    ``path`` may name a folder, whatever its name ends with, or one
+    ``*.parquet`` file (its folder is then watched for files of that name).
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.rstrip("/").endswith(".parquet"):
+    if path.rstrip("/").endswith(".parquet") and not is_folder(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
         return reader.parquet(folder)
