@@ -79,6 +79,7 @@ def folder_tables(spark, sf_small, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     streams.stream_enriched_quotes,
     streams.stream_ingest_feeds,
+    streams.stream_latest_events,
 ])
 def test_streams_read_tables_of_several_files(spark, sf_small, folder_tables, job):
     expected = job(spark, sf_small).collect()
