@@ -81,6 +81,7 @@ def folder_tables(spark, sf_small, tmp_path_factory):
     streams.stream_ingest_feeds,
     streams.stream_latest_events,
     streams.stream_minute_bars,
+    streams.stream_moving_avg,
 ])
 def test_streams_read_tables_of_several_files(spark, sf_small, folder_tables, job):
     expected = job(spark, sf_small).collect()
