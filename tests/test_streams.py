@@ -82,6 +82,7 @@ def folder_tables(spark, sf_small, tmp_path_factory):
     streams.stream_latest_events,
     streams.stream_minute_bars,
     streams.stream_moving_avg,
+    streams.stream_quarantine_bad_lines,
 ])
 def test_streams_read_tables_of_several_files(spark, sf_small, folder_tables, job):
     expected = job(spark, sf_small).collect()
