@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from tickflow.jobs import analytics, events, feeds, storage, streams
 from tickflow.plans import eod as pe
 from tickflow.plans.analytics import enrich_quotes
 from tickflow.operators.corrections import latest_events, split_classes
-from tickflow.schema import EVENT_COLUMNS
+from tickflow.schema import EVENT_COLUMNS, event_schema
 from tickflow.session import fresh_work_path
 from tickflow.sources import tables as st
 from tests.helpers import assert_same_rows
@@ -203,3 +206,17 @@ def test_a_rerun_replaces_only_its_date_of_stored_output(spark, sf_small, tmp_pa
     assert_same_rows(rows(st.read_enriched(spark, out)), stored, "rerun")
     changed = {d for d, names in files().items() if names != earlier[d]}
     assert changed == {max(d for d in earlier if "HIVE" not in d)}
+
+
+def test_affected_dates_compare_only_events_of_the_late_batch(spark):
+    def trades(*rows):
+        columns = "rec_type string, trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, event_seq_nb int, arrival_tm timestamp_ntz, trade_pr decimal(18,4)"
+        made = [("T", dt.date(2025, 6, day), "A", None, dt.datetime(2025, 6, day, 10), 1, dt.datetime(2025, 6, day, arrived), Decimal(price)) for day, arrived, price in rows]
+        empty = spark.createDataFrame([], event_schema())
+        return empty.unionByName(spark.createDataFrame(made, columns), allowMissingColumns=True)
+
+    # The first day has a correction already, and the late batch repeats the last day unchanged.
+    events = trades((2, 11, 5), (2, 12, 6), (3, 11, 5), (4, 11, 5), (5, 11, 5))
+    late = trades((3, 12, 7), (5, 11, 5))
+    found = pe.affected_dates(events, latest_events(events.unionByName(late)), late)
+    assert sorted(r.trade_dt.day for r in found.collect()) == [3, 4]

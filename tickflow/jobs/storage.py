@@ -116,9 +116,7 @@ def dates_affected_by_late_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Trade dates whose enriched quotes change when the late batch is merged."""
     before = latest_events(tick_events(spark, root))
     late = late_ticks(spark, root)
-    after = pe.merge_late_batch(before, late)
-    touched = latest_events(late).select("trade_dt").distinct()
-    return pe.affected_dates(before, after, touched=touched)
+    return pe.affected_dates(before, pe.merge_late_batch(before, late), late)
 
 
 def analytics_after_late_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -127,12 +125,10 @@ def analytics_after_late_ticks(spark: SparkSession, root: str) -> DataFrame:
     trade_root, quote_root = _load_eod(spark, events)
     out = fresh_work_path(spark, "quote-trade-analytical")
     pa.run_analytics(spark, trade_root, quote_root, out)
-    before = latest_events(events)
     late = late_ticks(spark, root)
     pe.run_merge_late(spark, late, trade_root, quote_root, fresh_work_path(spark, "merge-staging"))
     after = pe.read_eod(spark, trade_root, quote_root)
-    touched = latest_events(late).select("trade_dt").distinct()
-    dates = [r.trade_dt for r in pe.affected_dates(before, after, keep_null=True, touched=touched).collect()]
+    dates = [r.trade_dt for r in pe.affected_dates(events, after, late, keep_null=True).collect()]
     pa.run_analytics_for_dates(spark, trade_root, quote_root, out, dates)
     return st.read_enriched(spark, out)
 

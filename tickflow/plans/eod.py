@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tickflow.operators.corrections import latest_events, merge_latest, split_classes
 from tickflow.operators.joins import join_null_safe
-from tickflow.schema import EOD_ORDER, QUOTE, TRADE
+from tickflow.schema import EOD_ORDER, EVENT_KEY, QUOTE, TRADE
+from tickflow.session import stage_table
 from tickflow.sources.tables import (
     path_exists, read_eod_quotes, read_eod_trades, scan_record_class, write_by_trade_date,
 )
@@ -86,31 +87,29 @@ def eod_diff_dates(before: DataFrame, after: DataFrame, keep_null: bool = False)
     return both.select("trade_dt").distinct() if keep_null else dates_of(both)
 
 
-def affected_dates(
-    before: DataFrame, after: DataFrame, keep_null: bool = False, touched: DataFrame | None = None
-) -> DataFrame:
-    """Trade dates whose enriched quotes change when ``before`` becomes ``after``.
+def affected_dates(before: DataFrame, after: DataFrame, late: DataFrame, keep_null: bool = False) -> DataFrame:
+    """Trade dates whose enriched quotes change when merging ``late`` turns ``before`` into ``after``.
 
     A date is affected when its own rows differ, when its prior trading day
-    differs, or when the trades of its prior trading day differ.  All inputs
-    here are per-date tables, one row per calendar day.  With ``keep_null``
-    the null date is reported when rows without a date differ (those rows
-    form their own series with no prior day).  ``touched`` (one row per
-    date) limits the row comparison to dates that can have changed, such as
-    the dates of a merged batch; rows of other dates are never shuffled.
+    differs, or when the trades of its prior trading day differ.  With
+    ``keep_null`` the null date is reported when rows without a date differ
+    (those rows form their own series with no prior day).  ``before`` and
+    ``after`` may hold all versions of an event.  Only events of the late batch
+    can differ, so only these are reduced to their latest versions and compared;
+    of all others, just the dates are read.
     """
     from tickflow.operators.timeline import prior_trading_dates
 
-    def limit(rows: DataFrame) -> DataFrame:
-        return rows if touched is None else join_null_safe(rows, touched, ["trade_dt"], "left_semi")
-
-    changed = eod_diff_dates(limit(before), limit(after), keep_null)
-    bt = before.where(F.col("rec_type") == TRADE)
-    at = after.where(F.col("rec_type") == TRADE)
-    changed_trades = eod_diff_dates(limit(bt), limit(at)).withColumnRenamed("trade_dt", "prior_dt")
+    key = ["rec_type", *EVENT_KEY]
+    events = late.select(*key).distinct()
+    before, after = (rows.where(F.col("rec_type").isin(TRADE, QUOTE)) for rows in (before, after))
+    old, new = (stage_table(latest_events(join_null_safe(rows, events, key, "left_semi")), "late-events") for rows in (before, after))
+    trade = F.col("rec_type") == TRADE
+    changed = eod_diff_dates(old, new, keep_null)
+    changed_trades = eod_diff_dates(old.where(trade), new.where(trade)).withColumnRenamed("trade_dt", "prior_dt")
     all_dates = dates_of(before).unionByName(dates_of(after)).distinct()
-    p_before = prior_trading_dates(dates_of(bt), all_dates).withColumnRenamed("prior_dt", "before_dt")
-    p_after = prior_trading_dates(dates_of(at), all_dates)
+    p_before = prior_trading_dates(dates_of(before.where(trade)), all_dates).withColumnRenamed("prior_dt", "before_dt")
+    p_after = prior_trading_dates(dates_of(after.where(trade)), all_dates)
     priors = all_dates.join(p_before, "trade_dt", "left").join(p_after, "trade_dt", "left")
     moved = priors.where(~F.col("before_dt").eqNullSafe(F.col("prior_dt"))).select("trade_dt")
     prior_changed = priors.join(changed_trades, "prior_dt", "left_semi").select("trade_dt")
