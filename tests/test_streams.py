@@ -10,7 +10,7 @@ from tickflow.jobs.common import table_path, tick_events
 from tickflow.operators.corrections import latest_events
 from tickflow.session import fresh_work_path
 from tickflow.sources import tables as st
-from tickflow.streaming.feeds import start_stream_ingest
+from tickflow.streaming.feeds import start_stream_ingest, start_stream_quarantine
 from tickflow.streaming.sources import stream_events, stream_line_table
 from tickflow.streaming.tables import EodUpsert, read_current_eod, start_eod_upsert
 from tests.helpers import assert_same_rows
@@ -88,3 +88,16 @@ def test_streams_read_tables_of_several_files(spark, sf_small, folder_tables, jo
     expected = job(spark, sf_small).collect()
     assert expected
     assert_same_rows(job(spark, folder_tables).collect(), expected, job.__name__)
+
+
+def test_quarantine_stream_parses_before_it_filters(spark, sf_small, tmp_path, capsys):
+    c, j = (stream_line_table(spark, table_path(sf_small, name)) for name in ("csv_lines", "json_lines"))
+    query = start_stream_quarantine(spark, c, j, f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    query.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter " in line]
+    assert filters and not any("value#" in line for line in filters)
+    counts = [p["observedMetrics"]["feeds"] for p in query.recentProgress if p["numInputRows"]]
+    lines = sum(spark.read.parquet(table_path(sf_small, name)).count() for name in ("csv_lines", "json_lines"))
+    assert sum(n["lines"] for n in counts) == lines
+    assert sum(n["bad"] for n in counts) == spark.read.parquet(f"{tmp_path}/quarantine").count()

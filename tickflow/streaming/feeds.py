@@ -47,8 +47,18 @@ def start_stream_quarantine(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append every bad line, with origin and reason, to a quarantine table."""
-    bad = parsed_feed_stream(spark, csv_lines, json_lines).where(F.col("rec_type") == BAD).select(
+    """Append every bad line, with origin and reason, to a quarantine table.
+
+    Each batch reports its ``lines`` and how many were ``bad`` as the observed
+    metrics ``feeds``.  As they count all lines, the bad ones are picked after
+    parsing; a filter moved into the parse would parse a line again for every
+    field that it tests.
+    """
+    is_bad = F.col("rec_type") == BAD
+    parsed = parsed_feed_stream(spark, csv_lines, json_lines).observe(
+        "feeds", F.count(F.lit(1)).alias("lines"), F.count_if(is_bad).alias("bad")
+    )
+    bad = parsed.where(is_bad).select(
         "feed", "file_name", "line_no", F.col("value").alias("raw_line"), "reject_reason"
     )
     writer = bad.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
