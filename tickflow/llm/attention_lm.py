@@ -16,15 +16,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from copy import copy
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.hashing import word_hashes
-from tickflow.llm.subword_codec import MARK, Codec, Model, model_file, worker_codec
-from tickflow.llm.tables import blocks, documents, held_out, id_and_text
+from tickflow.llm.hashing import text_bytes, word_hashes
+from tickflow.llm.subword_codec import MARK, Codec, Model, model_file
+from tickflow.llm.tables import blocks, documents, held, held_out, id_and_text
 from tickflow.session import stage_table
 
 CONTEXT, SCORED = 32, 16
@@ -37,6 +39,8 @@ ROUNDS = 4
 TASK_SUBWORDS = 4_000_000
 #: Words whose counts every task holds (16 bytes each).
 FREQUENT_WORDS = 500_000
+#: Words whose subwords a worker remembers (about 40 bytes each).
+REMEMBERED_WORDS = 300_000
 #: Weight of the attention model in a word's probability.
 SHARE = 0.2
 BEGIN, END = 1, 2
@@ -74,41 +78,48 @@ class AttentionModel:
         other.w = {n: p.copy() for n, p in self.w.items()}
         return other
 
-    def forward(self, inputs: np.ndarray, padding: np.ndarray):
-        """Scores of the next class, not normalised, for the last SCORED places of each window in a row."""
-        w, n = self.w, len(inputs)
-        x = w["embed"][inputs]
+    def forward(self, x: np.ndarray, first: np.ndarray):
+        """Scores of the next class, up to a constant, for the last SCORED places of each window in a row.
+
+        ``x`` has the embeddings of the windows, ``first`` those that begin a text:
+        their places before it are not read.
+        """
+        w, n = self.w, len(x)
         x += w["place"]
         tail, x = x[:, -SCORED:].reshape(-1, WIDTH), x.reshape(-1, WIDTH)
-        q, k, v = ((m @ w[name]).reshape(n, -1, WIDTH) for m, name in ((tail, "query"), (x, "key"), (x, "value")))
-        a = q @ k.transpose(0, 2, 1)
-        a *= np.float32(WIDTH**-0.5)
+        kv = (x @ np.hstack((w["key"], w["value"]))).reshape(n, -1, 2 * WIDTH)
+        q, k, v = (tail @ w["query"]).reshape(n, -1, WIDTH), kv[:, :, :WIDTH], kv[:, :, WIDTH:]
+        a = (q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
         a += self.mask
-        a += padding[:, None, :]
+        a[first, :, : CONTEXT - SCORED] = -1e9
         a -= a.max(axis=2, keepdims=True)
         np.exp(a, out=a)
         a /= a.sum(axis=2, keepdims=True)
         h = np.tanh(tail @ w["last"] + (a @ v).reshape(-1, WIDTH))
         logits = h @ w["out"]
         logits += w["bias"]
-        logits -= logits.max(axis=1, keepdims=True)
+        # No part of h exceeds 1, so small weights can't overflow the exponential.
+        if (np.abs(w["out"]).sum(axis=0) + np.abs(w["bias"])).max() > 60:
+            logits -= logits.max(axis=1, keepdims=True)
         return logits, (x, tail, q, k, v, a, h)
 
-    def gradients(self, inputs: np.ndarray, padding: np.ndarray, targets: np.ndarray, valid: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, x: np.ndarray, first: np.ndarray, targets: np.ndarray, valid: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross entropy over the valid targets; that of ``embed`` has a row for each input."""
-        w, n = self.w, len(inputs)
-        d, (x, tail, q, k, v, a, h) = self.forward(inputs, padding)
+        w, n = self.w, len(x)
+        d, (x, tail, q, k, v, a, h) = self.forward(x, first)
         np.exp(d, out=d)
-        d /= d.sum(axis=1, keepdims=True)
-        d[np.arange(len(d)), targets.ravel()] -= 1
-        d *= (valid.reshape(-1, 1) / max(1, valid.sum())).astype(np.float32)
+        weight = (valid.ravel() / max(1, valid.sum())).astype(np.float32)
+        d *= (weight / (d @ np.ones(CLASSES, np.float32)))[:, None]
+        d[np.arange(len(d)), targets.ravel()] -= weight
         flat = lambda m: m.reshape(-1, WIDTH)
-        g = {"out": h.T @ d, "bias": d.sum(axis=0)}
+        g = {"out": (d.T @ h).T, "bias": np.ones(len(d), np.float32) @ d}
         dy = (d @ w["out"].T) * (1 - h * h)
         g["last"] = tail.T @ dy
         by_window = dy.reshape(n, SCORED, WIDTH)
         da, dv = by_window @ v.transpose(0, 2, 1), flat(a.transpose(0, 2, 1) @ by_window)
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
+        da *= a
+        ds = da - a * da.sum(axis=2, keepdims=True)
+        ds *= np.float32(WIDTH**-0.5)
         dq, dk = flat(ds @ k), flat(ds.transpose(0, 2, 1) @ q)
         g["query"], g["key"], g["value"] = tail.T @ dq, x.T @ dk, x.T @ dv
         dx = (dk @ w["key"].T + dv @ w["value"].T).reshape(n, CONTEXT, WIDTH)
@@ -116,74 +127,133 @@ class AttentionModel:
         g["place"], g["embed"] = dx.sum(axis=0), flat(dx)
         return g
 
-    def train(self, parts: Iterable[list[np.ndarray]], passes: int, steps: float, done: float = 0.0, share: float = 1.0, rate: float = 0.01) -> np.ndarray:
+    def train(self, parts: Iterable[tuple[np.ndarray, np.ndarray]], passes: int, steps: float, done: float = 0.0, share: float = 1.0, rate: float = 0.01) -> np.ndarray:
         """Adam on batches of windows, ``passes`` times over each part; returns how often each subword was read.
 
-        The rate falls from the share ``done`` of the whole training by ``share`` over
-        the expected number of ``steps``.
+        A part has the ids of some texts, one after another, and their numbers. The
+        rate falls from the share ``done`` of the whole training by ``share`` over the
+        expected number of ``steps``.
         """
         random = np.random.default_rng(4)
-        mean, square = ({n: np.zeros_like(p) for n, p in self.w.items()} for _ in range(2))
-        seen, step = np.zeros(len(self.of), np.int64), 0
-        for texts in parts:
-            inputs, padding, targets, valid = windows(texts)
+        state = {n: np.stack((p, np.zeros_like(p), np.zeros_like(p)), axis=-2) for n, p in self.w.items()}
+        seen, step, number = np.zeros(len(self.of), np.int64), 0, np.zeros(len(self.of), np.int32)
+        for ids, sizes in parts:
+            windows = Windows(ids, sizes)
             for _ in range(passes):
-                order = random.permutation(len(inputs))
+                order = random.permutation(len(windows.starts))
                 for at in range(0, len(order), BATCH):
-                    rows, step = order[at : at + BATCH], step + 1
-                    ids = inputs[rows].ravel()
-                    gradients = self.gradients(inputs[rows], padding[rows], self.of[targets[rows]], valid[rows])
-                    # Only the embeddings that were read are updated.
-                    by_id = np.argsort(ids, kind="stable")
-                    first = np.flatnonzero(np.diff(ids[by_id], prepend=-1))
-                    read = ids[by_id[first]]
-                    seen[read] += np.diff(first, append=len(ids))
-                    gradients["embed"] = np.add.reduceat(gradients["embed"][by_id], first)
+                    inputs, targets, first, valid = windows.take(order[at : at + BATCH])
+                    step, inputs = step + 1, inputs.ravel()
+                    # Only the embeddings that are read are updated. The last place of each id stands for it.
+                    number[inputs] = np.arange(len(inputs), dtype=np.int32)
+                    read = inputs[number[inputs] == np.arange(len(inputs))]
+                    number[read] = np.arange(len(read), dtype=np.int32)
+                    which = number[inputs]
+                    seen[read] += np.bincount(which)
+                    used = state["embed"].take(read, axis=0)
+                    x = used[:, 0].take(which, axis=0).reshape(-1, CONTEXT, WIDTH)
+                    gradients = self.gradients(x, first, self.of.take(targets), valid)
+                    cells = which[:, None] * WIDTH + np.arange(WIDTH)
+                    gradients["embed"] = np.bincount(cells.ravel(), gradients["embed"].ravel()).astype(np.float32).reshape(-1, WIDTH)
                     now = rate * max(0.01, 1 - done - share * min(1.0, step / steps)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                     for n, g in gradients.items():
-                        part = read if n == "embed" else slice(None)
-                        m, s = mean[n][part], square[n][part]
-                        m = m + np.float32(0.1) * (g - m)
-                        s = s + np.float32(0.01) * (g * g - s)
-                        mean[n][part], square[n][part] = m, s
-                        self.w[n][part] -= np.float32(now) * m / (np.sqrt(s) + np.float32(1e-8))
+                        part = used if n == "embed" else state[n]
+                        p, m, s = (part[..., k, :] for k in range(3))
+                        m += np.float32(0.1) * (g - m)
+                        s += np.float32(0.01) * (g * g - s)
+                        p -= np.float32(now) * m / (np.sqrt(s) + np.float32(1e-8))
+                        if n != "embed":
+                            self.w[n] = np.ascontiguousarray(p)
+                    state["embed"][read] = used
+        self.w["embed"] = state["embed"][:, 0].copy()
         return seen
 
-    def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log probability of every id of all texts, one after another."""
-        inputs, padding, targets, valid = windows(texts)
-        out = self.inside[targets]
-        for at in range(0, len(inputs), 128):
-            part = slice(at, at + 128)
-            logits, _ = self.forward(inputs[part], padding[part])
-            chosen = logits[np.arange(len(logits)), self.of[targets[part]].ravel()]
-            out[part] += (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).reshape(-1, SCORED)
-        return out[valid]
-
-
-def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Overlapping windows: input ids, padding penalty, the SCORED next ids and which of them exist."""
-    sizes = np.array([len(t) for t in texts], np.int64)
-    counts = -(-sizes // SCORED)
-    starts = np.concatenate(([0], np.cumsum(sizes)))[:-1]
-    text = np.repeat(np.arange(len(texts)), counts)
-    first = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)) * SCORED
-    ids = np.concatenate([*texts, np.empty(0, np.int32)]).astype(np.int64)
-    # The input before id k is id k - 1, and BEGIN before the first.
-    place = first[:, None] + np.arange(-(CONTEXT - SCORED), SCORED) - 1
-    inside = np.minimum(starts[text][:, None] + np.maximum(place, 0), max(0, len(ids) - 1))
-    inputs = np.where((place >= 0) & (place < sizes[text][:, None]), ids[inside] if len(ids) else 0, BEGIN)
-    padding = np.where(place < -1, -1e9, 0).astype(np.float32)
-    next_place = first[:, None] + np.arange(SCORED)
-    valid = next_place < sizes[text][:, None]
-    targets = ids[np.where(valid, starts[text][:, None] + next_place, 0)] if len(ids) else np.empty((0, SCORED), np.int64)
-    return inputs, padding, targets, valid
+    def score(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Natural log probability of every id of some texts, which follow one another in ``ids``."""
+        windows, out = Windows(ids, sizes), self.inside.take(ids)
+        done = 0
+        for at in range(0, len(windows.starts), BATCH):
+            inputs, targets, first, valid = windows.take(slice(at, at + BATCH))
+            logits, _ = self.forward(self.w["embed"].take(inputs, axis=0), first)
+            chosen = logits[np.arange(len(logits)), self.of.take(targets).ravel()]
+            chosen -= np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
+            chosen = chosen[valid.ravel()]
+            out[done : done + len(chosen)] += chosen
+            done += len(chosen)
+        return out
+
+
+class Windows:
+    """Overlapping windows over texts, cut when they are needed.
+
+    Each text lies behind enough BEGINs for its first window, so the targets of a
+    window are its inputs, one place on.
+    """
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray):
+        before = CONTEXT - SCORED + 1
+        counts = -(-sizes // SCORED)
+        ends = np.cumsum(before + counts * SCORED)
+        begins = ends - counts * SCORED - before
+        laid = np.full(ends[-1] if len(ends) else 0, BEGIN, np.int32)
+        laid[np.arange(len(ids)) + np.repeat(begins + before - (np.cumsum(sizes) - sizes), sizes)] = ids
+        place = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)) * SCORED
+        self.starts, self.first = np.repeat(begins, counts) + place, place == 0
+        self.left = np.minimum(np.repeat(sizes, counts) - place, SCORED)
+        self.views = np.lib.stride_tricks.sliding_window_view(laid, CONTEXT + 1) if len(ids) else laid
+
+    def take(self, rows) -> tuple[np.ndarray, ...]:
+        """Input ids, the SCORED next ids, whether the window begins its text, and which next ids exist."""
+        cut = self.views[self.starts[rows]]
+        return cut[:, :-1], cut[:, -SCORED:], self.first[rows], np.arange(SCORED) < self.left[rows][:, None]
+
+
+class Speller:
+    """Subwords of the words of texts. Words are known by their hashes, and each is encoded once while it is remembered."""
+
+    def __init__(self, library):
+        self.library = library
+        self.known, self.begins, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.int32)
+
+    def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of the lower-cased words of all texts, an END_WORD behind each text, and the words in each text.
+
+        Then follow the ids of all these words and how many each word has.
+        """
+        hashes, starts, stops, firsts = word_hashes(texts)
+        words, where, which = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.known, words), max(0, len(self.known) - 1))
+        new = np.flatnonzero(self.known[at] != words) if len(self.known) else np.arange(len(words))
+        data = text_bytes(texts)[0].tobytes().lower()
+        plain = [data[a:b].decode().replace(MARK, "_") for a, b in zip(starts[where[new]].tolist(), stops[where[new]].tolist())]
+        spelled = [ids or [self.library.unk_id()] for ids in self.library.encode(plain, num_threads=1)] if plain else []
+        new_sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        new_ids = np.fromiter(chain.from_iterable(spelled), np.int32, new_sizes.sum())
+        new_begins = len(self.ids) + np.cumsum(new_sizes) - new_sizes
+        begins, sizes = (x[at] if len(x) else np.zeros(len(words), np.int64) for x in (self.begins, self.sizes))
+        begins[new], sizes[new] = new_begins, new_sizes
+        ids = np.concatenate((self.ids, new_ids, np.array([END], np.int32)))
+        if len(self.known) + len(new) <= REMEMBERED_WORDS:
+            order = np.argsort(known := np.concatenate((self.known, words[new])))
+            self.known, self.ids = known[order], ids[:-1]
+            self.begins, self.sizes = (np.concatenate(x)[order] for x in ((self.begins, new_begins), (self.sizes, new_sizes)))
+        begins, sizes = (np.insert(x[which], firsts[1:], end) for x, end in ((begins, len(ids) - 1), (sizes, 1)))
+        run = np.cumsum(sizes)
+        return np.insert(hashes, firsts[1:], END_WORD), np.diff(firsts) + 1, ids[np.arange(run[-1]) + np.repeat(begins - run + sizes, sizes)], sizes
 
 
 def subwords(codec: Codec, texts: list[str]) -> list[np.ndarray]:
-    """Ids of the lower-cased words of each text, then END. Every word starts with a marked piece."""
-    plain = [b" ".join((t or "").encode().lower().split()).decode().replace(MARK, "_") for t in texts]
-    return [np.append(ids, np.int32(END)) for ids in codec.encode(plain)]
+    """Ids of the lower-cased words of each text, then END."""
+    _, words, ids, sizes = Speller(codec.library).spell(pa.array(texts, pa.string()))
+    return np.split(ids, np.cumsum(sizes)[np.cumsum(words) - 1][:-1])
+
+
+def worker_speller(shared: Broadcast) -> Speller:
+    """The speller that a Python worker keeps from task to task."""
+    from sentencepiece import SentencePieceProcessor
+
+    return held(("speller", hash(shared.value)), lambda: Speller(SentencePieceProcessor(model_proto=shared.value)))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -203,19 +273,22 @@ def encode_training(docs: DataFrame, sentencepiece_model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(sentencepiece_model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = worker_codec(shared)
+        speller = worker_speller(shared)
         for block in blocks(batches, holds=True):
-            ids = [i.astype(np.int32).tobytes() for i in subwords(codec, block.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), block.column("part")], names=["ids", "part"])
+            _, words, ids, sizes = speller.spell(block.column("text"))
+            ends = np.concatenate(([0], np.cumsum(sizes)[np.cumsum(words) - 1])).astype(np.int32) * np.int32(4)
+            texts = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([texts, block.column("part")], names=["ids", "part"])
 
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).cast("int").alias("part")
     return stage_table(docs.select("text", part).mapInArrow(encode, "ids binary, part int"), "subwords")
 
 
-def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The texts of ``encode_training``, some at a time."""
+def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts of ``encode_training``, some at a time: their ids, one after another, and the length of each."""
     for block in blocks(batches, "ids"):
-        yield [np.frombuffer(ids, np.int32) for ids in block.column("ids").to_pylist()]
+        data, offsets = text_bytes(block.column("ids"))
+        yield data.view(np.int32), np.diff(offsets) // 4
 
 
 def count_subwords(encoded_docs: DataFrame, vocabulary: int) -> np.ndarray:
@@ -223,8 +296,8 @@ def count_subwords(encoded_docs: DataFrame, vocabulary: int) -> np.ndarray:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(vocabulary, np.int64)
-        for texts in encoded(batches):
-            n += np.bincount(np.concatenate(texts), minlength=vocabulary)
+        for ids, _ in encoded(batches):
+            n += np.bincount(ids, minlength=vocabulary)
         found = np.flatnonzero(n)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[found])], names=["id", "n"])
 
@@ -298,15 +371,11 @@ def score_texts(docs: DataFrame, training: DataFrame, sentencepiece_model: bytes
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, seen, model = shared.value
-        codec = worker_codec(shared_model)
-        marked = np.array([text.startswith(MARK) for text, _, _ in codec.model.pieces])
-        marked[END] = True
+        speller = worker_speller(shared_model)
         for block in blocks(batches, holds=True):
-            hashes, _, _, firsts = word_hashes(block.column("text"))
-            hashes = np.insert(hashes, firsts[1:], END_WORD)
-            ends = firsts[1:] + np.arange(1, block.num_rows + 1)
-            ids = subwords(codec, block.column("text").to_pylist())
-            by_word = np.add.reduceat(model.score(ids), np.flatnonzero(marked[np.concatenate(ids)])) / np.log(10)
+            hashes, words, ids, sizes = speller.spell(block.column("text"))
+            ends, run = np.cumsum(words), np.cumsum(sizes)
+            by_word = np.add.reduceat(model.score(ids, np.diff(run[ends - 1], prepend=0)), run - sizes) / np.log(10)
             at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
             found = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), np.bool_)
             n = np.where(found, seen[at] if len(frequent) else 0, 0)
