@@ -41,6 +41,8 @@ TASK_SUBWORDS = 4_000_000
 FREQUENT_WORDS = 500_000
 #: Words whose subwords a worker remembers (about 40 bytes each).
 REMEMBERED_WORDS = 300_000
+#: Text that is spelled and scored at once, in bytes. Each has many subwords, with several numbers for each of them.
+SPELLED_BYTES = 1 << 19
 #: Weight of the attention model in a word's probability.
 SHARE = 0.2
 BEGIN, END = 1, 2
@@ -274,7 +276,7 @@ def encode_training(docs: DataFrame, sentencepiece_model: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller = worker_speller(shared)
-        for block in blocks(batches, holds=True):
+        for block in blocks(batches, holds=True, most=SPELLED_BYTES):
             _, words, ids, sizes = speller.spell(block.column("text"))
             ends = np.concatenate(([0], np.cumsum(sizes)[np.cumsum(words) - 1])).astype(np.int32) * np.int32(4)
             texts = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
@@ -348,6 +350,39 @@ def train_model(docs: DataFrame, sentencepiece_model: bytes) -> AttentionModel:
     return model
 
 
+def score_batches(batches: Iterator[pa.RecordBatch], speller: Speller, frequent: np.ndarray, seen: np.ndarray, model: AttentionModel, scale: float) -> Iterator[pa.RecordBatch]:
+    """A row for each document with the sums over its words in ``frequent``, which occur ``seen`` times, and one for each other word.
+
+    ``scale`` is the logarithm that the word counts are divided by.
+    """
+    for block in blocks(batches, holds=True, most=SPELLED_BYTES):
+        hashes, words, ids, sizes = speller.spell(block.column("text"))
+        ends, run = np.cumsum(words), np.cumsum(sizes)
+        by_word = np.add.reduceat(model.score(ids, np.diff(run[ends - 1], prepend=0)), run - sizes) / np.log(10)
+        at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
+        found = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), np.bool_)
+        n = np.where(found, seen[at] if len(frequent) else 0, 0)
+        starts = np.concatenate(([0], ends[:-1]))
+        summed = lambda x: np.add.reduceat(np.where(found, x, 0), starts)
+        mixed = np.log10(SHARE * 10.0**by_word + (1 - SHARE) * (n + 1.0) / 10.0**scale)
+        doc = np.repeat(np.arange(block.num_rows), np.diff(np.concatenate(([0], ends))))
+        rare = np.flatnonzero(~found)
+        rows = np.concatenate((np.arange(block.num_rows), doc[rare]))
+        zeros = np.zeros(len(rare))
+        # First the documents, then the other words.
+        columns = {
+            "word": np.concatenate((block.column("text_key").to_numpy(), hashes[rare].view(np.int64))),
+            "whole": np.arange(len(rows)) < block.num_rows,
+            "spelled": np.concatenate((np.zeros(block.num_rows), by_word[rare])),
+            "n_tokens": np.concatenate((np.diff(np.concatenate(([0], ends))), zeros.astype(np.int64))),
+            "n_known": np.concatenate((summed(1).astype(np.int64), zeros.astype(np.int64))),
+            "base_score": np.concatenate((summed(np.log10(n + 1.0) - scale), zeros)),
+            "score": np.concatenate((summed(mixed), zeros)),
+        }
+        keys = [block.column(c).take(pa.array(rows)) for c in ("doc_id", "text_key")]
+        yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns.values())], names=["doc_id", "text_key", *columns])
+
+
 def score_texts(docs: DataFrame, training: DataFrame, sentencepiece_model: bytes) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
@@ -370,34 +405,7 @@ def score_texts(docs: DataFrame, training: DataFrame, sentencepiece_model: bytes
     scale = np.log10(tokens + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, seen, model = shared.value
-        speller = worker_speller(shared_model)
-        for block in blocks(batches, holds=True):
-            hashes, words, ids, sizes = speller.spell(block.column("text"))
-            ends, run = np.cumsum(words), np.cumsum(sizes)
-            by_word = np.add.reduceat(model.score(ids, np.diff(run[ends - 1], prepend=0)), run - sizes) / np.log(10)
-            at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
-            found = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), np.bool_)
-            n = np.where(found, seen[at] if len(frequent) else 0, 0)
-            starts = np.concatenate(([0], ends[:-1]))
-            summed = lambda x: np.add.reduceat(np.where(found, x, 0), starts)
-            mixed = np.log10(SHARE * 10.0**by_word + (1 - SHARE) * (n + 1.0) / 10.0**scale)
-            doc = np.repeat(np.arange(block.num_rows), np.diff(np.concatenate(([0], ends))))
-            rare = np.flatnonzero(~found)
-            rows = np.concatenate((np.arange(block.num_rows), doc[rare]))
-            zeros = np.zeros(len(rare))
-            # First a row for each document with the sums over its frequent words, then one for each other word.
-            columns = {
-                "word": np.concatenate((block.column("text_key").to_numpy(), hashes[rare].view(np.int64))),
-                "whole": np.arange(len(rows)) < block.num_rows,
-                "spelled": np.concatenate((np.zeros(block.num_rows), by_word[rare])),
-                "n_tokens": np.concatenate((np.diff(np.concatenate(([0], ends))), zeros.astype(np.int64))),
-                "n_known": np.concatenate((summed(1).astype(np.int64), zeros.astype(np.int64))),
-                "base_score": np.concatenate((summed(np.log10(n + 1.0) - scale), zeros)),
-                "score": np.concatenate((summed(mixed), zeros)),
-            }
-            keys = [block.column(c).take(pa.array(rows)) for c in ("doc_id", "text_key")]
-            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns.values())], names=["doc_id", "text_key", *columns])
+        return score_batches(batches, worker_speller(shared_model), *shared.value, scale)
 
     docs = id_and_text(docs).withColumn("text_key", F.xxhash64("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
